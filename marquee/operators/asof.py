@@ -14,6 +14,9 @@ large key into balanced slices, and the scan runs in three steps:
    carried into every slice from the slices before it;
 3. the two are combined with a join on ``(slice, key)``.
 
+The range-partitioned rows with their slice number are checkpointed (to the
+shared ``spark.checkpoint.dir``) because all three steps read them.
+
 No step holds more than one slice of data, and the carry-in table's size is
 bounded by the number of slices plus the number of distinct keys.
 """
@@ -25,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marquee.lineage import cut_lineage
+
 _SLICE = "_slice"
 
 
@@ -48,7 +53,12 @@ def _sliced_scan(
     slices: int | None,
 ) -> DataFrame:
     n = _slices(df, slices)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *sort).withColumn(_SLICE, F.spark_partition_id())
+    # The slice table feeds three branches; it is written once to the
+    # checkpoint folder so the input is neither recomputed nor re-shuffled
+    # per branch, and the slice number is fixed with the data.
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *sort).withColumn(_SLICE, F.spark_partition_id())
+    )
     local = ranged.withColumn("_local", local_agg.over(within))
     ends = ranged.where(F.col(value).isNotNull()).groupBy(_SLICE, *keys).agg(slice_end.alias("_end"))
     present = ranged.select(_SLICE, *keys).distinct()

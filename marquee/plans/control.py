@@ -7,26 +7,26 @@ included) is open at the post's arrival. Events are ordered by arrival time,
 commands before posts at equal times, then by ``seq``, then by the command's
 position in its line. Opening a language never replays earlier posts.
 
-In batch the gate is an as-of lookup: every post takes the latest command of
-its language before it (``marquee.operators.asof``), which spreads a popular
-language over many tasks. The streaming gate keeps one flag per language in
+In batch the gate is an interval join: the command log becomes the time
+intervals during which each language is open, and every post looks up the
+interval of its language that contains its arrival. The streaming gate keeps one flag per language in
 state (``marquee.streaming.gate``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.controls import command_items, parse_commands
 from marquee.functions.posts import posts, tag_occurrences
-from marquee.operators.asof import carry_forward
+from marquee.operators.buckets import bucket_of, covered_buckets, micros, next_after
 from marquee.operators.windows import windowed_counts, with_window_end
 from marquee.sources.tables import read_control_lines, read_post_feed
 
-# Event kinds: at equal arrival times commands sort before posts.
-COMMAND = 0
-POST = 1
+# Width of the time buckets that cut command intervals for the gate join
+# and the command scans: one hour.
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 def parse_controls(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,51 +57,94 @@ def latest_control_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def language_gate_intervals(lines: DataFrame) -> DataFrame:
+def language_gate_intervals(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Open runs per language: ``lang, open_from, open_to``.
 
     A run starts at an ``on`` command whose previous command for the
     language is not ``on``, and ends at the next ``off`` command (``open_to``
-    null when none follows). Both lookups are range-sliced carries.
+    null when none follows). Commands are scanned per (language, time
+    bucket); the previous flag and the next ``off`` across bucket borders
+    come from one summary row per language and bucket.
     """
     cmds = parse_commands(lines)
-    order = ["arrived_at", "seq", "pos"]
-    prev = carry_forward(
-        cmds.withColumn("_flag", F.col("enabled")), ["lang"], order, "_flag", "_prev", inclusive=False
+    b = cmds.withColumn("_b", bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000)).withColumn(
+        "_off_at", F.when(~F.col("enabled"), F.col("arrived_at"))
+    )
+    order = [F.col("arrived_at"), F.col("seq"), F.col("pos")]
+    in_bucket = Window.partitionBy("lang", "_b").orderBy(*order)
+    local = b.withColumn("_prev", F.lag("enabled").over(in_bucket)).withColumn(
+        "_next_off", F.min("_off_at").over(in_bucket.rowsBetween(1, Window.unboundedFollowing))
+    )
+    summary = b.groupBy("lang", "_b").agg(
+        F.max_by("enabled", F.struct(*order)).alias("_last_flag"), F.min("_off_at").alias("_first_off")
+    )
+    across = Window.partitionBy("lang").orderBy("_b")
+    carry = summary.select(
+        "lang",
+        "_b",
+        F.lag("_last_flag").over(across).alias("_prev_bucket_flag"),
+        F.min("_first_off").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later_off"),
+    )
+    joined = local.join(carry, ["lang", "_b"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_flag"), F.lit(False))
+    starts = joined.where(F.col("enabled") & ~prev)
+    return starts.select(
+        "lang",
+        F.col("arrived_at").alias("open_from"),
+        F.coalesce(F.col("_next_off"), F.col("_later_off")).alias("open_to"),
     )
-    marked = prev.withColumn("_off_at", F.when(~F.col("enabled"), F.col("arrived_at")))
-    nxt = carry_forward(marked, ["lang"], order, "_off_at", "open_to", inclusive=False, backward=True)
-    starts = nxt.where(F.col("enabled") & ~F.coalesce(F.col("_prev"), F.lit(False)))
-    return starts.select("lang", F.col("arrived_at").alias("open_from"), "open_to")
 
 
-def _events(post_rows: DataFrame, cmds: DataFrame, post_cols: list[str]) -> DataFrame:
-    """Posts and commands in one frame, ordered by ``(arrived_at, kind, seq, pos)``."""
-    p = post_rows.select(
-        "seq",
-        "arrived_at",
-        "lang",
-        F.lit(POST).alias("kind"),
-        F.lit(0).alias("pos"),
-        F.lit(None).cast("boolean").alias("enabled"),
-        *post_cols,
+def open_intervals(cmds: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """``lang, open_from, open_to``: the stretches of time a language is open.
+
+    All commands of a language at one stamp collapse to the last of them
+    (by seq and position); the state then holds from that stamp until the
+    language's next command stamp (``open_to`` null when none follows).
+    """
+    per_stamp = cmds.groupBy("lang", "arrived_at").agg(
+        F.max_by("enabled", F.struct("seq", "pos")).alias("enabled")
     )
-    c = cmds.select("seq", "arrived_at", "lang", F.lit(COMMAND).alias("kind"), "pos", "enabled")
-    return p.unionByName(c, allowMissingColumns=True)
+    spans = next_after(per_stamp, ["lang"], "arrived_at", "open_to", bucket_seconds)
+    return spans.where("enabled").select("lang", F.col("arrived_at").alias("open_from"), "open_to")
 
 
-def gate_posts(feed: DataFrame, lines: DataFrame, post_cols: list[str] | None = None) -> DataFrame:
+def gate_posts(
+    feed: DataFrame,
+    lines: DataFrame,
+    post_cols: list[str] | None = None,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
     """Every post with ``passed``: whether its language is open at its arrival.
 
-    Keeps ``seq, arrived_at, lang`` and ``post_cols`` of the post.
+    Keeps ``seq, arrived_at, lang`` and ``post_cols`` of the post. The open
+    intervals of each language (few, from the command log) are cut into
+    time buckets, and posts find their interval with an equi-join on
+    ``(lang, bucket)`` plus the range condition. Posts are never sorted; a
+    language that dominates the feed makes a skewed join partition, which
+    adaptive execution splits (the interval side of a bucket is a few rows).
+    A language's open intervals do not overlap, so a post matches at most
+    one.
     """
     post_cols = post_cols or []
-    events = _events(posts(feed), parse_commands(lines), post_cols)
-    state = carry_forward(events, ["lang"], ["arrived_at", "kind", "seq", "pos"], "enabled", "_state")
-    gated = state.where(F.col("kind") == F.lit(POST))
-    return gated.select(
-        "seq", "arrived_at", "lang", *post_cols, F.coalesce(F.col("_state"), F.lit(False)).alias("passed")
+    p = posts(feed).select("seq", "arrived_at", "lang", *post_cols)
+    spans = open_intervals(parse_commands(lines), bucket_seconds)
+    last_post = feed.select(F.max("arrived_at")).scalar()
+    cut = spans.select(
+        F.col("lang").alias("_lang"),
+        "open_from",
+        "open_to",
+        F.explode(covered_buckets(F.col("open_from"), F.col("open_to"), last_post, bucket_seconds)).alias("_ib"),
+    )
+    keyed = p.withColumn("_b", bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000))
+    inside = (
+        (keyed["lang"] == cut["_lang"])
+        & (keyed["_b"] == cut["_ib"])
+        & (cut["open_from"] <= keyed["arrived_at"])
+        & (cut["open_to"].isNull() | (keyed["arrived_at"] < cut["open_to"]))
     )
+    joined = keyed.join(cut, inside, "left")
+    return joined.select("seq", "arrived_at", "lang", *post_cols, F.col("_lang").isNotNull().alias("passed"))
 
 
 def gate_decisions(feed: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.posts import parse_feed, posts, tag_occurrences
 from marquee.functions.render import render_post
-from marquee.operators.asof import carry_forward, running_max_before
+from marquee.operators.buckets import running_max_before, sessions
 from marquee.operators.graph import connected_components, undirected
 from marquee.operators.relational import filter_equals
 from marquee.operators.sketches import approx_distinct, heavy_hitters
@@ -34,6 +34,8 @@ DEFAULT_TOP_K = 3
 DEFAULT_PHI = 0.001
 DEFAULT_BURST_GAP_SECONDS = 600
 DEFAULT_LATE_SECONDS = 600
+# Seq offsets per bucket of the running-maximum scan.
+DEFAULT_SEQ_BUCKET = 100_000
 
 
 # Landing, quarantine and rendering.
@@ -264,23 +266,14 @@ def hashtag_bursts(feed: DataFrame, gap_seconds: int = DEFAULT_BURST_GAP_SECONDS
     """Bursts per hashtag: runs of occurrences less than ``gap`` apart.
 
     ``tag, burst_start, burst_end, n``: the burst's first arrival, its last
-    arrival plus the gap, and its occurrences. A burst starts where the
-    previous occurrence of the tag is at least ``gap`` earlier. Both scans
-    (previous occurrence, then start of the current burst) are range-sliced
-    carry-forwards, so a hashtag used everywhere is spread over many tasks.
+    arrival plus the gap, and its occurrences. Occurrences are first reduced
+    per (tag, gap-wide bucket) by a partial aggregate, so a tag used
+    everywhere costs one row per bucket rather than a sort of its rows.
     """
     occ = tag_occurrences(posts(feed), "arrived_at").select("tag", "arrived_at")
-    t = F.col("arrived_at")
-    with_prev = carry_forward(occ.withColumn("_at", t), ["tag"], ["arrived_at"], "_at", "_prev", inclusive=False)
+    runs = sessions(occ, ["tag"], "arrived_at", gap_seconds)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
-    starts = with_prev.withColumn("_is_start", F.col("_prev").isNull() | (t - gap >= F.col("_prev")))
-    marked = starts.withColumn("_start_at", F.when(F.col("_is_start"), t)).withColumn(
-        "_not_start", (~F.col("_is_start")).cast("int")
-    )
-    burst = carry_forward(marked, ["tag"], ["arrived_at", "_not_start"], "_start_at", "burst_start")
-    return burst.groupBy("tag", "burst_start").agg(
-        (F.max("arrived_at") + gap).alias("burst_end"), F.count(F.lit(1)).alias("n")
-    )
+    return runs.select("tag", F.col("start").alias("burst_start"), (F.col("last") + gap).alias("burst_end"), "n")
 
 
 def hashtag_components(feed: DataFrame) -> DataFrame:
@@ -300,20 +293,23 @@ def hashtag_components(feed: DataFrame) -> DataFrame:
 
 
 def posts_per_language_event_time(
-    feed: DataFrame, late_seconds: int = DEFAULT_LATE_SECONDS
+    feed: DataFrame, late_seconds: int = DEFAULT_LATE_SECONDS, seq_bucket: int = DEFAULT_SEQ_BUCKET
 ) -> tuple[DataFrame, DataFrame]:
     """Posts per language per minute of creation time, and the late posts set aside.
 
     Returns ``(counts, late)``. Posts are taken in ``seq`` order; a post is
     late when its creation time is more than ``late_seconds`` before the
-    greatest creation time among posts with a smaller seq. That running
-    maximum is a range-sliced scan over seq: a plain window without a key
-    would sort the whole feed in one task.
+    greatest creation time among posts with a smaller seq. Copies of a seq
+    are collapsed first, then the running maximum is a two-level scan over
+    seq buckets (a window without a key would sort the whole feed in one
+    task), and the result is joined back by seq.
     """
     p = posts(feed).where(F.col("created_ms").isNotNull()).select("seq", "arrived_at", "lang", "created_ms")
-    scanned = running_max_before(p, [], "seq", "created_ms", "_max_before")
+    per_seq = p.groupBy("seq").agg(F.max("created_ms").alias("_created"))
+    scanned = running_max_before(per_seq, "seq", "_created", "_max_before", seq_bucket)
+    flagged = p.join(scanned.select("seq", "_max_before"), "seq")
     bound = F.col("_max_before") - F.lit(late_seconds * 1000)
-    flagged = scanned.withColumn("is_late", F.coalesce(F.col("created_ms") < bound, F.lit(False)))
+    flagged = flagged.withColumn("is_late", F.coalesce(F.col("created_ms") < bound, F.lit(False)))
     created = F.timestamp_millis(F.col("created_ms"))
     on_time = flagged.where(~F.col("is_late")).withColumn("created_at", created)
     counts = with_window_end(windowed_counts(on_time, "created_at", MINUTE, ["lang"])).select("window_end", "lang", "n")

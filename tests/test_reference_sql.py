@@ -1,0 +1,29 @@
+"""Every job that has a SQL statement of its result agrees with it, on clean and dirty tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from marquee.plans import catalogue, control, feed, models, ratings, reference_sql
+from tests.compare import assert_same_rows, duckdb_result
+
+MODULES = (catalogue, ratings, feed, control, models)
+STATEMENTS = reference_sql()
+
+
+def job(name):
+    for m in MODULES:
+        fn = getattr(m, f"{name}_job", None)
+        if fn is not None:
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_statement(spark, data_root, table_set, name):
+    base = os.path.join(data_root, table_set)
+    expected = duckdb_result(base, STATEMENTS[name])
+    assert_same_rows(job(name)(spark, base), expected)
