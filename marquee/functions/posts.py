@@ -24,20 +24,6 @@ def _record() -> Column:
     )
 
 
-def is_json_object(record: Column, payload: Column) -> Column:
-    """True when the payload is a well-formed JSON object.
-
-    ``from_json`` flags a record as corrupt both for broken JSON and for a
-    field of an unexpected type; only in the (rare) flagged case is the
-    payload checked again for being an object at all.
-    """
-    return (
-        F.when(record.isNull(), F.lit(False))
-        .when(record.getField("_corrupt_record").isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(payload).isNotNull())
-    )
-
-
 def post_lang(record: Column) -> Column:
     """Top-level ``lang`` as text; ``''`` when absent or null; numbers as their text."""
     return F.coalesce(record.getField("lang"), F.lit(""))
@@ -68,32 +54,48 @@ def parse_feed(feed: DataFrame, strict: bool = False, keep_payload: bool = False
     quarantine; :func:`posts` drops them. With ``strict`` such a row fails
     the job instead.
 
+    Each payload is parsed once: the parsed record leaves a projection
+    through ``inline``, so every later filter and projection reads its
+    fields instead of the optimizer copying ``from_json`` into each of them
+    (a filter on a generator's output is never pushed below the generator).
+
     Works on batch and streaming DataFrames alike.
     """
-    rec = F.col(_PARSED)
-    ok = is_json_object(rec, F.col("payload"))
+    parsed = feed.select("seq", "arrived_at", "payload", _record().alias(_PARSED)).select(
+        "seq",
+        "arrived_at",
+        "payload",
+        F.col(_PARSED).isNull().alias("_unparsed"),
+        F.inline_outer(F.array(F.col(_PARSED))),
+    )
+    rec = F.struct(*[F.col(f.name) for f in POST_RECORD.fields])
+    ok = (
+        F.when(F.col("_unparsed"), F.lit(False))
+        .when(F.col("_corrupt_record").isNull(), F.lit(True))
+        .otherwise(F.json_object_keys(F.col("payload")).isNotNull())
+    )
     if strict:
         ok = F.when(ok, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("feed record is not a JSON object at seq "), F.col("seq").cast("string")))
         )
-    delete = rec.getField("delete")
+    delete = F.col("delete")
     cols = [
         F.col("seq"),
         F.col("arrived_at"),
         ok.alias("is_object"),
-        rec.getField("id").alias("post_id"),
+        F.col("id").alias("post_id"),
         post_lang(rec).alias("lang"),
         post_text(rec).alias("text"),
         post_tags(rec).alias("tags"),
         delete.isNotNull().alias("is_delete"),
-        rec.getField("user").getField("id").alias("user_id"),
-        rec.getField("timestamp_ms").try_cast("bigint").alias("created_ms"),
+        F.col("user").getField("id").alias("user_id"),
+        F.col("timestamp_ms").try_cast("bigint").alias("created_ms"),
         delete.getField("status").getField("id").alias("deleted_id"),
         delete.getField("status").getField("user_id").alias("deleted_user_id"),
     ]
     if keep_payload:
         cols.append(F.col("payload"))
-    return feed.withColumn(_PARSED, _record()).select(*cols)
+    return parsed.select(*cols)
 
 
 def posts(feed: DataFrame, strict: bool = False) -> DataFrame:

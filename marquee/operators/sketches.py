@@ -40,9 +40,10 @@ def heavy_hitters(df: DataFrame, item: str, phi: float, out: str = "n_est") -> D
 
     The per-item counts come from a partially aggregated ``groupBy``, which
     is exact and as cheap as a sketch here: every task forwards one row per
-    distinct item it saw. The total is a scalar subquery, so the threshold
-    is applied without collecting anything.
+    distinct item it saw. The total is a scalar subquery summing those
+    counts (it reuses their shuffle), so the threshold is applied without
+    collecting anything and the input is read once.
     """
     counts = df.groupBy(item).agg(F.count(F.lit(1)).alias(out))
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum(out)).scalar()
     return counts.where(F.col(out) >= F.lit(phi) * total).select(item, out)

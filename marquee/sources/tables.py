@@ -35,9 +35,26 @@ def read_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ratings")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small feed can land as a single Parquet row group, which Spark reads as
+    one partition, and every feed job parses each payload's JSON, which is
+    CPU-bound. Such an input is at most one split in size, so a round-robin
+    repartition is cheap and lets all cores parse. An input that already has
+    a split per core (any large one) is left as it is: at scale this adds no
+    shuffle. Columnar jobs (the rating log) are not spread; a vectorised scan
+    with a partial aggregate is faster than the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_post_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw post feed: ``seq, arrived_at, payload`` in delivery order."""
-    return read_table(spark, base_dir, "post_feed")
+    """The raw post feed: ``seq, arrived_at, payload`` in delivery order (see :func:`spread`)."""
+    return spread(read_table(spark, base_dir, "post_feed"))
 
 
 def read_control_lines(spark: SparkSession, base_dir: str) -> DataFrame:
