@@ -1,8 +1,9 @@
 """Streaming sources for the post feed and the control lines.
 
-Both read a folder that a collector keeps appending files to (Parquet by
-default; JSON lines or CSV with the same columns also work). The schema is
-fixed, never inferred. ``max_files_per_trigger`` caps each micro-batch.
+Both read a folder that a collector keeps appending files to, at any depth
+(Parquet by default; JSON lines or CSV with the same columns also work). The
+schema is fixed, never inferred. ``max_files_per_trigger`` caps each
+micro-batch.
 """
 
 from __future__ import annotations
@@ -14,23 +15,38 @@ from marquee import schemas
 
 
 def _read_stream(
-    spark: SparkSession, path: str, schema: StructType, fmt: str, max_files_per_trigger: int | None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    fmt: str,
+    max_files_per_trigger: int | None,
+    options: dict[str, str] | None,
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader.load(path)
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Unbounded feed of ``seq, arrived_at, payload`` rows from files landing in ``path``."""
-    return _read_stream(spark, path, schemas.POST_FEED, fmt, max_files_per_trigger)
+    """Unbounded feed of ``seq, arrived_at, payload`` rows from files landing below ``path``."""
+    return _read_stream(spark, path, schemas.POST_FEED, fmt, max_files_per_trigger, options)
 
 
 def read_control_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Unbounded control lines ``seq, arrived_at, line`` from files landing in ``path``."""
-    return _read_stream(spark, path, schemas.CONTROL_LINES, fmt, max_files_per_trigger)
+    """Unbounded control lines ``seq, arrived_at, line`` from files landing below ``path``."""
+    return _read_stream(spark, path, schemas.CONTROL_LINES, fmt, max_files_per_trigger, options)
