@@ -58,16 +58,18 @@ def parse_csv_lines(
 def read_csv_lenient(
     spark: SparkSession, path: str, schema: T.StructType, header: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Read a CSV file leniently: ``(accepted rows, rejected lines)``.
+    """Read CSV files leniently: ``(accepted rows, rejected lines)``.
 
-    The header line fails the key parse and lands with the rejected lines
-    unless ``header`` is true, in which case it is dropped.
+    With ``header`` the header line (the first line read, and every line
+    equal to it, as each file of a folder starts with it) is dropped;
+    otherwise it fails the key parse and lands with the rejected lines.
     """
     lines = spark.read.text(path)
     parsed = parse_csv_lines(lines, schema)
     if header:
-        first = ",".join(f.name for f in schema.fields)
-        parsed = parsed.where(F.col("line") != F.lit(first))
+        first = lines.first()
+        if first is not None:
+            parsed = parsed.where(F.col("line") != F.lit(first[0]))
     names = [f.name for f in schema.fields]
     accepted = parsed.where("accepted").select(*names)
     rejected = parsed.where(~F.col("accepted")).select("line")
