@@ -246,6 +246,46 @@ def rating_batch_merge(ratings: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> Data
     return merged.select("user_id", "movie_id", "rating", "rated_at")
 
 
+def write_current_ratings(ratings: DataFrame, path: str) -> None:
+    """Write the current ratings of ``ratings`` as version 1 of a versioned table at ``path``.
+
+    The table keeps every version as a ``version=N`` partition; readers take
+    the highest (see :func:`read_current_ratings`). Rows are clustered by
+    user and movie within each file.
+    """
+    cur = current_ratings(ratings).repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
+    cur.withColumn("version", F.lit(1)).write.mode("overwrite").partitionBy("version").parquet(path)
+
+
+def _latest_version(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).select(F.max("version")).first()[0]
+
+
+def read_current_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a current-ratings table (partition pruning reads only it)."""
+    v = _latest_version(spark, path)
+    table = spark.read.parquet(path).where(F.col("version") == F.lit(v))
+    return table.select("user_id", "movie_id", "rating", "rated_at")
+
+
+def merge_into_current_ratings(spark: SparkSession, path: str, delta: DataFrame) -> bool:
+    """Upsert a batch of rating rows into the table at ``path``; True when it changed.
+
+    The merged rows become a new version; a merge that changes nothing (the
+    same delta again) writes nothing, so it is a no-op.
+    """
+    v = _latest_version(spark, path)
+    current = read_current_ratings(spark, path)
+    merged = merge_latest(current, delta, ["user_id", "movie_id"], "rated_at", "rating").select(
+        "user_id", "movie_id", "rating", "rated_at"
+    )
+    if merged.exceptAll(current).isEmpty():
+        return False
+    out = merged.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
+    out.withColumn("version", F.lit(v + 1)).write.mode("append").partitionBy("version").parquet(path)
+    return True
+
+
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     """Estimated distinct users per movie id (HyperLogLog++)."""
     return approx_distinct(ratings, ["movie_id"], "user_id", "n_users_est")
