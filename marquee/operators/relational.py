@@ -77,6 +77,16 @@ def argmax_by(df: DataFrame, group: Sequence[str], score: str, tie: str, out_sco
     )
 
 
+def attach_titles(winners: DataFrame, titles: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Inner-join a small top-k result to the catalogue rows of its keys.
+
+    ``winners`` is at most k rows by construction, so it is broadcast into
+    the catalogue scan; a key missing from ``titles`` drops out and a key
+    listed twice gives two rows.
+    """
+    return titles.join(F.broadcast(winners), key)
+
+
 def score_band(score: Column) -> Column:
     """Band of a mean score: its integer part minus one (a mean below 1.0 gives -1)."""
     return (score.cast("int") - F.lit(1)).cast("int")

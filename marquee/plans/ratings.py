@@ -21,6 +21,7 @@ from marquee.functions.genres import first_genre, genre_set, genre_tokens, valid
 from marquee.functions.time import utc_year_from_epoch_seconds
 from marquee.operators.latest import latest_per_key, merge_latest
 from marquee.operators.relational import (
+    attach_titles,
     count_and_sum,
     mean_with_support,
     score_band,
@@ -132,7 +133,7 @@ def top_rated_movies(
     supported = mean_with_support(ratings, "movie_id", "rating", threshold)
     winners = top_k(supported, "avg_rating", "movie_id", k)
     titles = valid_catalogue(movies).select("movie_id", "title")
-    joined = titles.join(F.broadcast(winners), "movie_id")
+    joined = attach_titles(winners, titles)
     return joined.select("movie_id", "title", "avg_rating").orderBy(
         F.col("avg_rating").desc(), F.col("movie_id"), F.col("title")
     )

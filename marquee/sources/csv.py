@@ -86,3 +86,17 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("escape", '"')
         .csv(path)
     )
+
+
+def read_csv_columns(
+    spark: SparkSession, path: str, schema: T.StructType, columns: list[str], lenient: bool = True
+) -> DataFrame:
+    """Read only ``columns`` of a CSV file with the full ``schema``.
+
+    The full schema is applied first, so the rows kept never depend on the
+    columns selected afterwards; the projection then narrows the result.
+    """
+    if lenient:
+        accepted, _ = read_csv_lenient(spark, path, schema)
+        return accepted.select(*columns)
+    return read_csv_strict(spark, path, schema).select(*columns)

@@ -88,3 +88,21 @@ def controlled_hashtags_stream(feed_stream: DataFrame, control_stream: DataFrame
     """Hashtag occurrences of posts that pass the gate: ``lang, tag``, appended once."""
     passed = gate_stream(feed_stream, control_stream, salts).where("passed")
     return tag_occurrences(passed, "lang").select("lang", "tag")
+
+
+def gated_post_counts_stream(
+    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Passed posts per language per minute, each window emitted once after it closes.
+
+    The gate's output carries every post's arrival stamp; the watermark is set
+    on all of them (not only the passed ones), so any post moves event time
+    and closes windows in append mode. Passed posts are counted with a
+    conditional count, and windows without one are dropped after the
+    aggregate: a filter before it would be pushed under the watermark.
+    """
+    gated = gate_stream(feed_stream, control_stream, salts).withWatermark("arrived_at", delay)
+    counts = gated.groupBy(F.window("arrived_at", "1 minute").alias("window"), "lang").agg(
+        F.count(F.when(F.col("passed"), F.lit(1))).alias("n")
+    )
+    return counts.where(F.col("n") > 0).select(F.col("window.end").alias("window_end"), "lang", "n")

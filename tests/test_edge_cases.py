@@ -269,3 +269,15 @@ def test_gate_timeline(spark):
     assert intervals == [("en", at(2), at(5)), ("es", at(5), None)]
     state = {r.lang: r.enabled for r in control.latest_control_state(lines).collect()}
     assert state == {"en": False, "es": True}
+
+
+def test_column_masked_read_keeps_the_same_rows(spark, catalogue_files):
+    from marquee.sources.csv import read_csv_columns
+
+    assert sorted(r.movie_id for r in read_csv_columns(spark, catalogue_files[0], schemas.MOVIES, ["movie_id"]).collect()) == [1, 2, 3, 4, 5]
+    assert read_csv_columns(spark, catalogue_files[1], schemas.RATINGS, ["movie_id", "rating"], lenient=False).count() == 10
+
+
+def test_language_filter_renders_tweet_lines(spark, posts_feed):
+    lines = sorted(r.line for r in feed.render_posts_in_language(feed.posts_in_language(posts_feed, "es")).collect())
+    assert lines == ["Tweet [language=es, text=, tags=null]", "Tweet [language=es, text=dos, tags=null]"]

@@ -54,6 +54,7 @@ def _replay(spark, scratch_dir, feed_df, build, finish_with_heartbeat=True):
         feed.posts_per_language_hour,
         feed.top_hashtag_hour,
         feed.posts_per_language_sliding,
+        feed.approx_distinct_posters_per_minute,
     ],
     ids=lambda f: f.__name__,
 )
@@ -120,3 +121,29 @@ def test_burst_stream_equals_batch(spark, scratch_dir, feed_table):
     streamed = _replay(spark, scratch_dir, feed_table, jobs.hashtag_bursts_stream)
     batch = feed.hashtag_bursts(feed_table)
     assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
+
+
+def test_gated_counts_stream_equals_batch(spark, scratch_dir, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    posts_table = read_post_feed(spark, base)
+    lines = read_control_lines(spark, base)
+    cut, last = _midpoint(posts_table)
+    psrc, csrc = os.path.join(scratch_dir, "posts"), os.path.join(scratch_dir, "controls")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    p1, p2 = split_at(posts_table, cut)
+    c1, c2 = split_at(lines, cut)
+
+    def run():
+        df = gate.gated_post_counts_stream(read_feed_stream(spark, psrc), read_control_stream(spark, csrc))
+        jobs.start_append(df, out, ckpt, available_now=True).awaitTermination()
+
+    write_chunk(p1, psrc, "part-1")
+    write_chunk(c1, csrc, "part-1")
+    run()
+    write_chunk(p2, psrc, "part-2")
+    write_chunk(c2, csrc, "part-2")
+    write_chunk(heartbeat(spark, last), psrc, "part-3")
+    run()
+    streamed = spark.read.parquet(out)
+    batch = control.gated_post_counts(posts_table, lines)
+    assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
