@@ -8,18 +8,48 @@ Hashtags are taken from the entities, never from the text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import POST_RECORD
 
 _PARSED = "_record"
 
 
-def _record() -> Column:
+# Post columns and the top-level record field each is read from.
+FIELD_SOURCES = {
+    "post_id": "id",
+    "lang": "lang",
+    "text": "text",
+    "tags": "entities",
+    "is_delete": "delete",
+    "user_id": "user",
+    "created_ms": "timestamp_ms",
+    "deleted_id": "delete",
+    "deleted_user_id": "delete",
+}
+ALL_FIELDS = tuple(FIELD_SOURCES)
+
+
+def record_schema(fields: Sequence[str] = ALL_FIELDS) -> T.StructType:
+    """The JSON schema holding just the record fields behind ``fields``.
+
+    Parsing cost grows with the fields materialised, and Spark does not
+    narrow ``from_json`` by itself when a corrupt-record column is asked
+    for, so each job names the post columns it reads. Validity does not
+    depend on the schema: the whole document is still tokenised.
+    """
+    wanted = {FIELD_SOURCES[f] for f in fields} | {"_corrupt_record"}
+    return T.StructType([f for f in POST_RECORD.fields if f.name in wanted])
+
+
+def _record(schema: T.StructType) -> Column:
     return F.from_json(
         F.col("payload"),
-        POST_RECORD,
+        schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
 
@@ -44,15 +74,17 @@ def post_tags(record: Column) -> Column:
     return F.coalesce(F.filter(texts, lambda t: t.isNotNull()), F.array().cast("array<string>"))
 
 
-def parse_feed(feed: DataFrame, strict: bool = False, keep_payload: bool = False) -> DataFrame:
+def parse_feed(
+    feed: DataFrame, strict: bool = False, keep_payload: bool = False, fields: Sequence[str] = ALL_FIELDS
+) -> DataFrame:
     """Turn raw feed rows ``(seq, arrived_at, payload)`` into typed posts.
 
-    Output columns: ``seq, arrived_at, is_object, post_id, lang, text, tags,
-    is_delete, user_id, created_ms, deleted_id, deleted_user_id`` (plus
-    ``payload`` when ``keep_payload``). Rows whose payload is not a JSON
-    object are kept with ``is_object`` false so callers can route them to a
-    quarantine; :func:`posts` drops them. With ``strict`` such a row fails
-    the job instead.
+    Output columns: ``seq, arrived_at, is_object`` and the requested
+    ``fields`` among ``post_id, lang, text, tags, is_delete, user_id,
+    created_ms, deleted_id, deleted_user_id`` (plus ``payload`` when
+    ``keep_payload``). Rows whose payload is not a JSON object are kept with
+    ``is_object`` false so callers can route them to a quarantine;
+    :func:`posts` drops them. With ``strict`` such a row fails the job.
 
     Each payload is parsed once: the parsed record leaves a projection
     through ``inline``, so every later filter and projection reads its
@@ -61,14 +93,14 @@ def parse_feed(feed: DataFrame, strict: bool = False, keep_payload: bool = False
 
     Works on batch and streaming DataFrames alike.
     """
-    parsed = feed.select("seq", "arrived_at", "payload", _record().alias(_PARSED)).select(
+    schema = record_schema(fields)
+    parsed = feed.select("seq", "arrived_at", "payload", _record(schema).alias(_PARSED)).select(
         "seq",
         "arrived_at",
         "payload",
         F.col(_PARSED).isNull().alias("_unparsed"),
         F.inline_outer(F.array(F.col(_PARSED))),
     )
-    rec = F.struct(*[F.col(f.name) for f in POST_RECORD.fields])
     ok = (
         F.when(F.col("_unparsed"), F.lit(False))
         .when(F.col("_corrupt_record").isNull(), F.lit(True))
@@ -78,33 +110,34 @@ def parse_feed(feed: DataFrame, strict: bool = False, keep_payload: bool = False
         ok = F.when(ok, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("feed record is not a JSON object at seq "), F.col("seq").cast("string")))
         )
-    delete = F.col("delete")
-    cols = [
-        F.col("seq"),
-        F.col("arrived_at"),
-        ok.alias("is_object"),
-        F.col("id").alias("post_id"),
-        post_lang(rec).alias("lang"),
-        post_text(rec).alias("text"),
-        post_tags(rec).alias("tags"),
-        delete.isNotNull().alias("is_delete"),
-        F.col("user").getField("id").alias("user_id"),
-        F.col("timestamp_ms").try_cast("bigint").alias("created_ms"),
-        delete.getField("status").getField("id").alias("deleted_id"),
-        delete.getField("status").getField("user_id").alias("deleted_user_id"),
-    ]
+    rec = F.struct(*[F.col(f.name) for f in schema.fields])
+    delete = F.col("delete") if "delete" in schema.names else None
+    exprs = {
+        "post_id": lambda: F.col("id"),
+        "lang": lambda: post_lang(rec),
+        "text": lambda: post_text(rec),
+        "tags": lambda: post_tags(rec),
+        "is_delete": lambda: delete.isNotNull(),
+        "user_id": lambda: F.col("user").getField("id"),
+        "created_ms": lambda: F.col("timestamp_ms").try_cast("bigint"),
+        "deleted_id": lambda: delete.getField("status").getField("id"),
+        "deleted_user_id": lambda: delete.getField("status").getField("user_id"),
+    }
+    cols = [F.col("seq"), F.col("arrived_at"), ok.alias("is_object")]
+    cols += [exprs[f]().alias(f) for f in ALL_FIELDS if f in fields]
     if keep_payload:
         cols.append(F.col("payload"))
     return parsed.select(*cols)
 
 
-def posts(feed: DataFrame, strict: bool = False) -> DataFrame:
+def posts(feed: DataFrame, strict: bool = False, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Posts: feed rows whose payload is a JSON object, deletion notices included.
 
     Redelivered rows are kept (each counts again). A deletion notice is a post
     with empty fields: ``lang`` and ``text`` are ``''`` and ``tags`` is empty.
+    ``fields`` names the post columns the caller reads (see :func:`parse_feed`).
     """
-    return parse_feed(feed, strict=strict).where(F.col("is_object"))
+    return parse_feed(feed, strict=strict, fields=fields).where(F.col("is_object"))
 
 
 def tag_occurrences(posts_df: DataFrame, *keep: str) -> DataFrame:

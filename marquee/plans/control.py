@@ -127,7 +127,7 @@ def gate_posts(
     one.
     """
     post_cols = post_cols or []
-    p = posts(feed).select("seq", "arrived_at", "lang", *post_cols)
+    p = posts(feed, fields=("lang", *post_cols)).select("seq", "arrived_at", "lang", *post_cols)
     spans = open_intervals(parse_commands(lines), bucket_seconds)
     last_post = feed.select(F.max("arrived_at")).scalar()
     cut = spans.select(

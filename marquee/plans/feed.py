@@ -43,7 +43,8 @@ DEFAULT_SEQ_BUCKET = 100_000
 
 def parsed_posts(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Typed posts: ``seq, arrived_at, post_id, lang, text, tags, is_delete``."""
-    return posts(feed, strict).select("seq", "arrived_at", "post_id", "lang", "text", "tags", "is_delete")
+    cols = ("post_id", "lang", "text", "tags", "is_delete")
+    return posts(feed, strict, cols).select("seq", "arrived_at", *cols)
 
 
 def post_quarantine(feed: DataFrame) -> DataFrame:
@@ -60,19 +61,19 @@ def land_posts(feed: DataFrame, table_path: str, quarantine_path: str) -> None:
 
 def rendered_posts(feed: DataFrame) -> DataFrame:
     """Each post as ``Tweet [language=..., text=..., tags=[...]]``: ``seq, line``."""
-    p = posts(feed)
+    p = posts(feed, fields=("lang", "text", "tags"))
     return p.select("seq", render_post(F.col("lang"), F.col("text"), F.col("tags")).alias("line"))
 
 
 def hashtag_occurrences(feed: DataFrame) -> DataFrame:
     """One row per hashtag occurrence: ``seq, arrived_at, lang, tag, pos``."""
-    occ = tag_occurrences(posts(feed), "seq", "arrived_at", "lang")
+    occ = tag_occurrences(posts(feed, fields=("lang", "tags")), "seq", "arrived_at", "lang")
     return occ.select("seq", "arrived_at", "lang", "tag", F.col("pos").cast("int"))
 
 
 def delete_notices(feed: DataFrame) -> DataFrame:
     """Deletion notices: ``seq, arrived_at, deleted_id, user_id``."""
-    p = posts(feed).where("is_delete")
+    p = posts(feed, fields=("is_delete", "deleted_id", "deleted_user_id")).where("is_delete")
     return p.select("seq", "arrived_at", "deleted_id", F.col("deleted_user_id").alias("user_id"))
 
 
@@ -82,7 +83,7 @@ def posts_after_deletes(feed: DataFrame) -> DataFrame:
     A notice removes its post whether it arrives before or after it: this is
     an anti-join against the distinct deleted ids, not an ordered replay.
     """
-    p = posts(feed)
+    p = posts(feed, fields=("post_id", "lang", "text", "is_delete", "deleted_id"))
     kept = p.where(F.col("post_id").isNotNull() & ~F.col("is_delete")).dropDuplicates(["seq"])
     deleted = p.where("is_delete").select(F.col("deleted_id").alias("post_id")).where(
         F.col("post_id").isNotNull()
@@ -100,7 +101,7 @@ def dedup_post_feed(feed: DataFrame) -> DataFrame:
 
 def posts_in_language(feed: DataFrame, lang: str = DEFAULT_LANG, strict: bool = False) -> DataFrame:
     """Posts whose language equals ``lang`` exactly: ``lang, text``. Stateless."""
-    return filter_equals(posts(feed, strict), "lang", lang).select("lang", "text")
+    return filter_equals(posts(feed, strict, ("lang", "text")), "lang", lang).select("lang", "text")
 
 
 def render_posts_in_language(rows: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def render_posts_in_language(rows: DataFrame) -> DataFrame:
 
 def posts_per_language(feed: DataFrame, duration: str = MINUTE, strict: bool = False) -> DataFrame:
     """Posts per language per window: ``lang, n, window_end``."""
-    counts = windowed_counts(posts(feed, strict), "arrived_at", duration, ["lang"])
+    counts = windowed_counts(posts(feed, strict, ("lang",)), "arrived_at", duration, ["lang"])
     return with_window_end(counts).select("lang", "n", "window_end")
 
 
@@ -121,7 +122,7 @@ def posts_per_language_hour(feed: DataFrame) -> DataFrame:
 
 def posts_per_language_sliding(feed: DataFrame, duration: str = "5 minutes", slide: str = MINUTE) -> DataFrame:
     """Posts per language over sliding windows: ``window_end, lang, n``."""
-    counts = windowed_counts(posts(feed), "arrived_at", duration, ["lang"], slide=slide)
+    counts = windowed_counts(posts(feed, fields=("lang",)), "arrived_at", duration, ["lang"], slide=slide)
     return with_window_end(counts).select("window_end", "lang", "n")
 
 
@@ -131,7 +132,7 @@ def language_share_per_hour(feed: DataFrame) -> DataFrame:
     The per-window total is a window sum over the already aggregated
     (window, language) rows, one per language.
     """
-    counts = windowed_counts(posts(feed), "arrived_at", HOUR, ["lang"])
+    counts = windowed_counts(posts(feed, fields=("lang",)), "arrived_at", HOUR, ["lang"])
     total = F.sum("n").over(Window.partitionBy("window"))
     shared = counts.withColumn("share", F.col("n") / total)
     return with_window_end(shared).select("window_end", "lang", "n", "share")
@@ -139,13 +140,13 @@ def language_share_per_hour(feed: DataFrame) -> DataFrame:
 
 def hashtag_counts_per_minute(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Occurrences per hashtag per minute: ``window_end, tag, n``."""
-    occ = tag_occurrences(posts(feed, strict), "arrived_at")
+    occ = tag_occurrences(posts(feed, strict, ("tags",)), "arrived_at")
     return with_window_end(windowed_counts(occ, "arrived_at", MINUTE, ["tag"])).select("window_end", "tag", "n")
 
 
 def hashtag_counts_per_language_minute(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Occurrences per language and hashtag per minute: ``window_end, lang, tag, n``."""
-    occ = tag_occurrences(posts(feed, strict), "arrived_at", "lang")
+    occ = tag_occurrences(posts(feed, strict, ("lang", "tags")), "arrived_at", "lang")
     counts = windowed_counts(occ, "arrived_at", MINUTE, ["lang", "tag"])
     return with_window_end(counts).select("window_end", "lang", "tag", "n")
 
@@ -156,7 +157,7 @@ def top_hashtag(feed: DataFrame, duration: str = MINUTE, strict: bool = False) -
     Ties go to the smallest tag. Two chained aggregates: counts per (window,
     tag), each combined partially per task, then the arg-max per window.
     """
-    occ = tag_occurrences(posts(feed, strict), "arrived_at")
+    occ = tag_occurrences(posts(feed, strict, ("tags",)), "arrived_at")
     counts = windowed_counts(occ, "arrived_at", duration, ["tag"])
     return with_window_end(windowed_argmax(counts, [], "tag")).select("window_end", "tag", "n")
 
@@ -168,14 +169,14 @@ def top_hashtag_hour(feed: DataFrame) -> DataFrame:
 
 def top_hashtag_per_language(feed: DataFrame, duration: str = MINUTE, strict: bool = False) -> DataFrame:
     """The most frequent hashtag per language per window: ``window_end, lang, tag, n``."""
-    occ = tag_occurrences(posts(feed, strict), "arrived_at", "lang")
+    occ = tag_occurrences(posts(feed, strict, ("lang", "tags")), "arrived_at", "lang")
     counts = windowed_counts(occ, "arrived_at", duration, ["lang", "tag"])
     return with_window_end(windowed_argmax(counts, ["lang"], "tag")).select("window_end", "lang", "tag", "n")
 
 
 def hashtag_window_counts(feed: DataFrame, duration: str = MINUTE) -> DataFrame:
     """Occurrences per (window, tag), keeping the ``window`` struct for later steps."""
-    occ = tag_occurrences(posts(feed), "arrived_at")
+    occ = tag_occurrences(posts(feed, fields=("tags",)), "arrived_at")
     return windowed_counts(occ, "arrived_at", duration, ["tag"])
 
 
@@ -195,7 +196,7 @@ def top_k_hashtags_per_minute(feed: DataFrame, k: int = DEFAULT_TOP_K) -> DataFr
 
 def hashtag_first_seen(feed: DataFrame) -> DataFrame:
     """Per hashtag: the first arrival among its occurrences and its total count."""
-    occ = tag_occurrences(posts(feed), "arrived_at")
+    occ = tag_occurrences(posts(feed, fields=("tags",)), "arrived_at")
     return occ.groupBy("tag").agg(F.min("arrived_at").alias("first_seen"), F.count(F.lit(1)).alias("n"))
 
 
@@ -204,13 +205,13 @@ def hashtag_pairs(feed: DataFrame) -> DataFrame:
     from marquee.plans.catalogue import _ordered_pairs
 
     distinct_tags = F.array_sort(F.array_distinct(F.col("tags")))
-    pairs = posts(feed).select(F.explode(_ordered_pairs(distinct_tags)).alias("p"))
+    pairs = posts(feed, fields=("tags",)).select(F.explode(_ordered_pairs(distinct_tags)).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def hashtags_per_post_stats(feed: DataFrame) -> DataFrame:
     """Per language: posts, posts with tags, mean tags per post."""
-    p = posts(feed).withColumn("n_tags", F.size("tags"))
+    p = posts(feed, fields=("lang", "tags")).withColumn("n_tags", F.size("tags"))
     return p.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count(F.when(F.col("n_tags") > 0, F.lit(1))).alias("n_tagged"),
@@ -220,7 +221,7 @@ def hashtags_per_post_stats(feed: DataFrame) -> DataFrame:
 
 def post_length_by_language(feed: DataFrame) -> DataFrame:
     """Per language: posts, mean and greatest text length in code points."""
-    p = posts(feed).withColumn("chars", F.char_length("text"))
+    p = posts(feed, fields=("lang", "text")).withColumn("chars", F.char_length("text"))
     return p.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("chars").alias("avg_chars"),
@@ -234,7 +235,7 @@ def hashtag_case_variants(feed: DataFrame) -> DataFrame:
     Occurrences are first counted per exact form; the second aggregate then
     groups forms, of which a tag has only a handful.
     """
-    occ = tag_occurrences(posts(feed))
+    occ = tag_occurrences(posts(feed, fields=("tags",)))
     per_form = occ.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     grouped = per_form.groupBy(F.lower("tag").alias("tag_lower")).agg(
         F.array_sort(F.collect_list("tag")).alias("variants"), F.sum("n").alias("n")
@@ -244,13 +245,13 @@ def hashtag_case_variants(feed: DataFrame) -> DataFrame:
 
 def approx_distinct_hashtags_per_language(feed: DataFrame) -> DataFrame:
     """Estimated distinct hashtags per language (HyperLogLog++): ``lang, n_tags_est``."""
-    occ = tag_occurrences(posts(feed), "lang")
+    occ = tag_occurrences(posts(feed, fields=("lang", "tags")), "lang")
     return approx_distinct(occ, ["lang"], "tag", "n_tags_est")
 
 
 def approx_distinct_posters_per_minute(feed: DataFrame) -> DataFrame:
     """Estimated distinct posting users per minute: ``window_end, n_users_est``."""
-    p = posts(feed).where(F.col("user_id").isNotNull())
+    p = posts(feed, fields=("user_id",)).where(F.col("user_id").isNotNull())
     est = p.groupBy(F.window("arrived_at", MINUTE).alias("window")).agg(
         F.approx_count_distinct("user_id", 0.01).cast("double").alias("n_users_est")
     )
@@ -259,7 +260,7 @@ def approx_distinct_posters_per_minute(feed: DataFrame) -> DataFrame:
 
 def heavy_hitter_hashtags(feed: DataFrame, phi: float = DEFAULT_PHI) -> DataFrame:
     """Hashtags with at least a ``phi`` share of all occurrences: ``tag, n_est``."""
-    return heavy_hitters(tag_occurrences(posts(feed)), "tag", phi)
+    return heavy_hitters(tag_occurrences(posts(feed, fields=("tags",))), "tag", phi)
 
 
 def hashtag_bursts(feed: DataFrame, gap_seconds: int = DEFAULT_BURST_GAP_SECONDS) -> DataFrame:
@@ -270,7 +271,7 @@ def hashtag_bursts(feed: DataFrame, gap_seconds: int = DEFAULT_BURST_GAP_SECONDS
     per (tag, gap-wide bucket) by a partial aggregate, so a tag used
     everywhere costs one row per bucket rather than a sort of its rows.
     """
-    occ = tag_occurrences(posts(feed), "arrived_at").select("tag", "arrived_at")
+    occ = tag_occurrences(posts(feed, fields=("tags",)), "arrived_at").select("tag", "arrived_at")
     runs = sessions(occ, ["tag"], "arrived_at", gap_seconds)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
     return runs.select("tag", F.col("start").alias("burst_start"), (F.col("last") + gap).alias("burst_end"), "n")
@@ -283,7 +284,7 @@ def hashtag_components(feed: DataFrame) -> DataFrame:
     pair, which keeps the same components with one edge per tag), and the
     edges are de-duplicated before the iterative labelling.
     """
-    p = posts(feed).select(F.array_distinct("tags").alias("tags")).where(F.size("tags") > 0)
+    p = posts(feed, fields=("tags",)).select(F.array_distinct("tags").alias("tags")).where(F.size("tags") > 0)
     star = p.select(F.array_min("tags").alias("hub"), F.explode("tags").alias("tag"))
     nodes = star.select(F.col("tag").alias("node")).distinct()
     edges = undirected(star.select(F.col("tag").alias("src"), F.col("hub").alias("dst")).distinct())
@@ -304,7 +305,7 @@ def posts_per_language_event_time(
     seq buckets (a window without a key would sort the whole feed in one
     task), and the result is joined back by seq.
     """
-    p = posts(feed).where(F.col("created_ms").isNotNull()).select("seq", "arrived_at", "lang", "created_ms")
+    p = posts(feed, fields=("lang", "created_ms")).where(F.col("created_ms").isNotNull()).select("seq", "arrived_at", "lang", "created_ms")
     per_seq = p.groupBy("seq").agg(F.max("created_ms").alias("_created"))
     scanned = running_max_before(per_seq, "seq", "_created", "_max_before", seq_bucket)
     flagged = p.join(scanned.select("seq", "_max_before"), "seq")

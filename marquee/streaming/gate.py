@@ -58,7 +58,7 @@ def _gate_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
 
 def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Every post of the feed stream with ``passed``; appended once per post."""
-    p = posts(feed_stream).select(
+    p = posts(feed_stream, fields=("lang", "tags")).select(
         "seq",
         "arrived_at",
         "lang",

@@ -111,7 +111,7 @@ def hashtag_bursts_stream(feed_stream: DataFrame, gap: str = "10 minutes", delay
     """Hashtag bursts as a stream: session windows per tag, each emitted once it ends."""
     from marquee.functions.posts import posts, tag_occurrences
 
-    occ = tag_occurrences(posts(with_arrival_watermark(feed_stream, delay)), "arrived_at")
+    occ = tag_occurrences(posts(with_arrival_watermark(feed_stream, delay), fields=("tags",)), "arrived_at")
     sessions = occ.groupBy("tag", F.session_window("arrived_at", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("n")
     )
