@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.genres import first_genre, genre_set, genre_tokens, is_valid_catalogue_row, valid_catalogue
 from marquee.functions.render import render_movie
+from marquee.schemas import MOVIES
+from marquee.sources.csv import read_csv_lenient
 from marquee.operators.relational import filter_contains
 from marquee.sources.sinks import write_table, write_text_lines
 from marquee.sources.tables import read_movies
@@ -37,6 +39,19 @@ def land_catalogue(movies: DataFrame, table_path: str, quarantine_path: str) ->
     write_table(catalogue_quarantine(movies), quarantine_path)
 
 
+def ingest_catalogue_csv(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str) -> None:
+    """Land catalogue CSV files: valid rows as a table, rejected lines as another.
+
+    The lenient scan (header, ``"`` quoting, fixed schema) rejects lines with
+    a missing or unparseable id or the wrong number of fields; an empty
+    genres field stays ``''``. Rows are kept as they are, repeats included.
+    """
+    accepted, rejected = read_csv_lenient(spark, csv_path, MOVIES)
+    rows = accepted.withColumn("genres", F.coalesce(F.col("genres"), F.lit("")))
+    write_table(catalogue_ingest(rows), table_path)
+    write_table(rejected, quarantine_path)
+
+
 def movie_genre_sets(movies: DataFrame) -> DataFrame:
     """Each valid row with its genres as a distinct, code-point-sorted array."""
     return valid_catalogue(movies).select("movie_id", "title", genre_set("genres").alias("genres"))

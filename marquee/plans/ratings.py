@@ -29,6 +29,8 @@ from marquee.operators.relational import (
     top_k_per_group,
 )
 from marquee.operators.sketches import approx_distinct
+from marquee.schemas import RATINGS
+from marquee.sources.csv import read_csv_strict
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import read_movies, read_ratings
 
@@ -310,6 +312,11 @@ def land_ratings(ratings: DataFrame, path: str) -> None:
     write_table(ratings.select("user_id", "movie_id", "rating", "rated_at"), path)
 
 
+def ingest_ratings_csv(spark: SparkSession, csv_path: str, table_path: str) -> None:
+    """Land rating CSV files with a typed, strict scan: a malformed line fails the job."""
+    land_ratings(read_csv_strict(spark, csv_path, RATINGS), table_path)
+
+
 # Jobs over a folder of landed tables.
 
 

@@ -34,7 +34,13 @@ def parse_csv_lines(
     """
     raw_schema = _as_strings(schema)
     n = len(schema.fields)
-    opts = {"quote": quote, "escape": quote, "mode": "PERMISSIVE"}
+    opts = {
+        "quote": quote,
+        "escape": quote,
+        "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     parsed = F.from_csv(F.col(line_col), raw_schema.simpleString(), opts)
     # Field count: split on commas outside quotes, by counting the separators
     # that are followed by an even number of quote characters.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from marquee.plans import catalogue, feed, ratings
 from marquee.sources.tables import read_movies, read_post_feed, read_ratings
 from tests.compare import normalise
@@ -51,3 +53,32 @@ def test_current_ratings_do_not_depend_on_row_order(spark, data_root):
     r = read_ratings(spark, os.path.join(data_root, "odd"))
     shuffled = r.repartition(7).sortWithinPartitions("rating")
     assert normalise(ratings.current_ratings(shuffled).collect()) == normalise(ratings.current_ratings(r).collect())
+
+
+def _to_csv(df, path, header):
+    """Write a table as CSV with a header line, quoting as the landed files do."""
+    df.coalesce(1).write.mode("overwrite").option("header", "true").option("quote", '"').option(
+        "escape", '"'
+    ).option("emptyValue", '""').option("nullValue", "").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false"
+    ).csv(path)
+
+
+def test_catalogue_csv_round_trip(spark, data_root, scratch_dir):
+    movies = read_movies(spark, os.path.join(data_root, "odd"))
+    clean = catalogue.catalogue_ingest(movies)
+    csv = os.path.join(scratch_dir, "movies_csv")
+    _to_csv(clean.select(F.col("movie_id").alias("movieId"), "title", "genres"), csv, True)
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    catalogue.ingest_catalogue_csv(spark, csv, table, quarantine)
+    assert normalise(spark.read.parquet(table).collect()) == normalise(clean.collect())
+    assert spark.read.parquet(quarantine).count() == 0
+
+
+def test_ratings_csv_round_trip(spark, data_root, scratch_dir):
+    r = read_ratings(spark, os.path.join(data_root, "odd"))
+    csv = os.path.join(scratch_dir, "ratings_csv")
+    _to_csv(r.select(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"), "rating", F.col("rated_at").alias("timestamp")), csv, True)
+    table = os.path.join(scratch_dir, "t")
+    ratings.ingest_ratings_csv(spark, csv, table)
+    assert normalise(spark.read.parquet(table).collect()) == normalise(r.collect())
