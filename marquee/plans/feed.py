@@ -251,7 +251,7 @@ def approx_distinct_hashtags_per_language(feed: DataFrame) -> DataFrame:
 
 def approx_distinct_posters_per_minute(feed: DataFrame) -> DataFrame:
     """Estimated distinct posting users per minute: ``window_end, n_users_est``."""
-    p = posts(feed, fields=("user_id",)).where(F.col("user_id").isNotNull())
+    p = posts(feed, fields=("user_id", "is_delete")).where(F.col("user_id").isNotNull() & ~F.col("is_delete"))
     est = p.groupBy(F.window("arrived_at", MINUTE).alias("window")).agg(
         F.approx_count_distinct("user_id", 0.01).cast("double").alias("n_users_est")
     )
@@ -305,7 +305,9 @@ def posts_per_language_event_time(
     seq buckets (a window without a key would sort the whole feed in one
     task), and the result is joined back by seq.
     """
-    p = posts(feed, fields=("lang", "created_ms")).where(F.col("created_ms").isNotNull()).select("seq", "arrived_at", "lang", "created_ms")
+    p = posts(feed, fields=("lang", "created_ms", "is_delete")).where(
+        F.col("created_ms").isNotNull() & ~F.col("is_delete")
+    ).select("seq", "arrived_at", "lang", "created_ms")
     per_seq = p.groupBy("seq").agg(F.max("created_ms").alias("_created"))
     scanned = running_max_before(per_seq, "seq", "_created", "_max_before", seq_bucket)
     flagged = p.join(scanned.select("seq", "_max_before"), "seq")
