@@ -6,19 +6,16 @@ import os
 
 import pytest
 
-from marquee.plans import catalogue, control, feed, models, ratings, reference_sql
+from marquee.jobs import table_jobs
+from marquee.plans import reference_sql
 from tests.compare import assert_same_rows, duckdb_result
 
-MODULES = (catalogue, ratings, feed, control, models)
 STATEMENTS = reference_sql()
+JOBS = table_jobs()
 
 
 def job(name):
-    for m in MODULES:
-        fn = getattr(m, f"{name}_job", None)
-        if fn is not None:
-            return fn
-    raise LookupError(name)
+    return JOBS[name]
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
