@@ -22,7 +22,7 @@ from marquee.operators.graph import connected_components, undirected
 from marquee.operators.relational import filter_equals
 from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.operators.windows import windowed_argmax, windowed_counts, windowed_top_k, with_window_end
-from marquee.sources.sinks import write_table
+from marquee.sources.sinks import latest_version, read_version, write_table, write_version
 from marquee.sources.tables import read_post_feed
 
 MINUTE = "1 minute"
@@ -83,12 +83,52 @@ def posts_after_deletes(feed: DataFrame) -> DataFrame:
     A notice removes its post whether it arrives before or after it: this is
     an anti-join against the distinct deleted ids, not an ordered replay.
     """
+    kept, deleted = _kept_posts(feed)
+    return kept.join(deleted, "post_id", "left_anti").select("seq", "post_id", "lang", "text")
+
+
+def _kept_posts(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(posts with a numeric id, one per seq; distinct ids named by deletion notices)``."""
     p = posts(feed, fields=("post_id", "lang", "text", "is_delete", "deleted_id"))
     kept = p.where(F.col("post_id").isNotNull() & ~F.col("is_delete")).dropDuplicates(["seq"])
-    deleted = p.where("is_delete").select(F.col("deleted_id").alias("post_id")).where(
-        F.col("post_id").isNotNull()
-    ).distinct()
-    return kept.join(deleted, "post_id", "left_anti").select("seq", "post_id", "lang", "text")
+    deleted = (
+        p.where("is_delete").select(F.col("deleted_id").alias("post_id")).where(F.col("post_id").isNotNull()).distinct()
+    )
+    return kept.select("seq", "post_id", "lang", "text"), deleted
+
+
+def merge_feed_into_post_table(spark: SparkSession, path: str, feed_batch: DataFrame) -> None:
+    """Merge a batch of feed rows into the post table at ``path`` (created when missing).
+
+    The table keeps two parts per version: the posts seen so far (one per
+    seq) and every deleted id seen so far. Each merge adds the batch to both
+    and removes the named posts, so a notice that arrives before its post
+    still removes it when the post comes; merging the same batch again gives
+    the same rows. Read the result with :func:`read_post_table`.
+    """
+    kept, deleted = _kept_posts(feed_batch)
+    v = latest_version(spark, path)
+    if v is not None:
+        old = read_version(spark, path, v)
+        kept = kept.unionByName(old.where(F.col("part") == "post").select("seq", "post_id", "lang", "text"))
+        kept = kept.dropDuplicates(["seq"])
+        deleted = deleted.unionByName(old.where(F.col("part") == "deleted").select("post_id")).distinct()
+    remaining = kept.join(deleted, "post_id", "left_anti")
+    rows = remaining.select(F.lit("post").alias("part"), "seq", "post_id", "lang", "text").unionByName(
+        deleted.select(
+            F.lit("deleted").alias("part"),
+            F.lit(None).cast("bigint").alias("seq"),
+            "post_id",
+            F.lit(None).cast("string").alias("lang"),
+            F.lit(None).cast("string").alias("text"),
+        )
+    )
+    write_version(rows, path, (v or 0) + 1)
+
+
+def read_post_table(spark: SparkSession, path: str) -> DataFrame:
+    """The posts of the latest version of a post table: ``seq, post_id, lang, text``."""
+    return read_version(spark, path).where(F.col("part") == "post").select("seq", "post_id", "lang", "text")
 
 
 def dedup_post_feed(feed: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from marquee.operators.relational import (
 from marquee.operators.sketches import approx_distinct
 from marquee.schemas import RATINGS
 from marquee.sources.csv import read_csv_strict
-from marquee.sources.sinks import write_table
+from marquee.sources.sinks import latest_version, read_version, write_table, write_version
 from marquee.sources.tables import read_movies, read_ratings
 
 # Defaults of the top-k reports: more than 50 ratings, the 10 best.
@@ -252,23 +252,16 @@ def rating_batch_merge(ratings: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> Data
 def write_current_ratings(ratings: DataFrame, path: str) -> None:
     """Write the current ratings of ``ratings`` as version 1 of a versioned table at ``path``.
 
-    The table keeps every version as a ``version=N`` partition; readers take
-    the highest (see :func:`read_current_ratings`). Rows are clustered by
-    user and movie within each file.
+    Every merge adds a version (see ``marquee.sources.sinks``); readers take
+    the highest. Rows are clustered by user and movie within each file.
     """
     cur = current_ratings(ratings).repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-    cur.withColumn("version", F.lit(1)).write.mode("overwrite").partitionBy("version").parquet(path)
-
-
-def _latest_version(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).select(F.max("version")).first()[0]
+    write_version(cur, path, 1)
 
 
 def read_current_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of a current-ratings table (partition pruning reads only it)."""
-    v = _latest_version(spark, path)
-    table = spark.read.parquet(path).where(F.col("version") == F.lit(v))
-    return table.select("user_id", "movie_id", "rating", "rated_at")
+    return read_version(spark, path).select("user_id", "movie_id", "rating", "rated_at")
 
 
 def merge_into_current_ratings(spark: SparkSession, path: str, delta: DataFrame) -> bool:
@@ -277,7 +270,7 @@ def merge_into_current_ratings(spark: SparkSession, path: str, delta: DataFrame)
     The merged rows become a new version; a merge that changes nothing (the
     same delta again) writes nothing, so it is a no-op.
     """
-    v = _latest_version(spark, path)
+    v = latest_version(spark, path)
     current = read_current_ratings(spark, path)
     merged = merge_latest(current, delta, ["user_id", "movie_id"], "rated_at", "rating").select(
         "user_id", "movie_id", "rating", "rated_at"
@@ -285,7 +278,7 @@ def merge_into_current_ratings(spark: SparkSession, path: str, delta: DataFrame)
     if merged.exceptAll(current).isEmpty():
         return False
     out = merged.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-    out.withColumn("version", F.lit(v + 1)).write.mode("append").partitionBy("version").parquet(path)
+    write_version(out, path, v + 1)
     return True
 
 

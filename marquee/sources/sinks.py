@@ -21,3 +21,37 @@ def write_text_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def collect_result(df: DataFrame) -> list[Row]:
     """Return an already aggregated, small result to the caller."""
     return df.collect()
+
+
+# Versioned Parquet tables: each write adds a ``version=N`` partition and
+# readers take the highest one, so an update never rewrites the folder it is
+# reading from and earlier versions stay readable.
+
+VERSION = "version"
+
+
+def latest_version(spark, path: str) -> int | None:
+    """Highest version of the table at ``path`` (read from partition values only)."""
+    from pyspark.sql import functions as F
+
+    try:
+        return spark.read.parquet(path).select(F.max(VERSION)).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def read_version(spark, path: str, version: int | None = None) -> DataFrame:
+    """One version of the table at ``path``, the latest by default (partition-pruned)."""
+    from pyspark.sql import functions as F
+
+    v = latest_version(spark, path) if version is None else version
+    return spark.read.parquet(path).where(F.col(VERSION) == F.lit(v)).drop(VERSION)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Add ``df`` as version ``version`` of the table at ``path``."""
+    from pyspark.sql import functions as F
+
+    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)

@@ -82,3 +82,17 @@ def test_ratings_csv_round_trip(spark, data_root, scratch_dir):
     table = os.path.join(scratch_dir, "t")
     ratings.ingest_ratings_csv(spark, csv, table)
     assert normalise(spark.read.parquet(table).collect()) == normalise(r.collect())
+
+
+def test_post_table_applies_notices_that_arrive_before_or_after_posts(spark, data_root, scratch_dir):
+    raw = read_post_feed(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(scratch_dir, "posts")
+    cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
+    first, second = raw.where(F.col("seq") <= cut), raw.where(F.col("seq") > cut)
+    # Later rows first, so some notices land before the posts they name.
+    feed.merge_feed_into_post_table(spark, path, second)
+    feed.merge_feed_into_post_table(spark, path, first)
+    want = normalise(feed.posts_after_deletes(raw).collect())
+    assert normalise(feed.read_post_table(spark, path).collect()) == want
+    feed.merge_feed_into_post_table(spark, path, first)
+    assert normalise(feed.read_post_table(spark, path).collect()) == want
