@@ -28,27 +28,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has a ``node`` column (isolated nodes are their own component);
     ``edges`` has ``src, dst`` in both directions (see :func:`undirected`).
-    Raises if the labels have not settled after ``max_rounds`` rounds.
+    Labels start as the smaller of a node and its smallest neighbour. Each
+    round carries the previous label along, so whether anything changed is
+    read from the checkpointed labels without another join. Raises if the
+    labels have not settled after ``max_rounds`` rounds.
     """
     edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    smallest_neighbour = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nb"))
+    labels = cut_lineage(
+        nodes.select("node")
+        .distinct()
+        .join(smallest_neighbour, "node", "left")
+        .select("node", F.least(F.col("node"), F.coalesce(F.col("nb"), F.col("node"))).alias("label"))
+    )
     for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label")
+            F.col("dst").alias("node"), F.col("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
-        stepped = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        stepped = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+        jumped = cut_lineage(
+            stepped.join(hop, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"), "old"
+            )
         )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
