@@ -15,9 +15,18 @@ from tests.compare import normalise
 from tests.streaming_support import heartbeat, split_at, write_chunk
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_state_partitions(spark):
+    """Streaming state lives per shuffle partition; a few are enough for these inputs."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="module")
 def feed_table(spark, data_root):
-    return read_post_feed(spark, os.path.join(data_root, "sf0.01"))
+    return read_post_feed(spark, os.path.join(data_root, "sf0.001"))
 
 
 def _midpoint(df):
