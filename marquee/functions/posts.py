@@ -91,8 +91,14 @@ def parse_feed(
     fields instead of the optimizer copying ``from_json`` into each of them
     (a filter on a generator's output is never pushed below the generator).
 
+    A landed post table (see :func:`landed_posts`) is accepted too: its
+    columns are read directly and nothing is parsed, so jobs over a landed
+    table scan only the columns they use.
+
     Works on batch and streaming DataFrames alike.
     """
+    if is_landed_posts(feed):
+        return _from_landed(feed, fields, keep_payload)
     schema = record_schema(fields)
     parsed = feed.select("seq", "arrived_at", "payload", _record(schema).alias(_PARSED)).select(
         "seq",
@@ -130,6 +136,27 @@ def parse_feed(
     return parsed.select(*cols)
 
 
+# Columns of a landed post table (see ``land_post_table``); jobs read it as
+# they read the raw feed, without parsing any JSON.
+LANDED_POST_COLUMNS = ("seq", "arrived_at", *ALL_FIELDS)
+
+
+def is_landed_posts(df: DataFrame) -> bool:
+    """True when ``df`` is a landed post table rather than raw feed rows."""
+    return "payload" not in df.columns and all(c in df.columns for c in LANDED_POST_COLUMNS)
+
+
+def _from_landed(df: DataFrame, fields: Sequence[str], keep_payload: bool) -> DataFrame:
+    if keep_payload:
+        raise ValueError("a landed post table holds no payloads")
+    return df.select("seq", "arrived_at", F.lit(True).alias("is_object"), *[f for f in ALL_FIELDS if f in fields])
+
+
+def landed_posts(feed: DataFrame) -> DataFrame:
+    """Every valid post with all parsed columns, the form written by ``land_post_table``."""
+    return posts(feed).select(*LANDED_POST_COLUMNS)
+
+
 def posts(feed: DataFrame, strict: bool = False, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """Posts: feed rows whose payload is a JSON object, deletion notices included.
 

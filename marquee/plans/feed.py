@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.posts import parse_feed, posts, tag_occurrences
+from marquee.functions.posts import landed_posts, parse_feed, posts, tag_occurrences
 from marquee.functions.render import render_post
 from marquee.operators.buckets import running_max_before, sessions
 from marquee.operators.graph import connected_components, undirected
@@ -47,6 +47,16 @@ def parsed_posts(feed: DataFrame, strict: bool = False) -> DataFrame:
     return posts(feed, strict, cols).select("seq", "arrived_at", *cols)
 
 
+def land_post_table(feed: DataFrame, path: str) -> None:
+    """Parse the feed once and write every post with all its columns.
+
+    Every feed job accepts the table this writes in place of the raw feed
+    and then reads its columns instead of parsing JSON again: at volume the
+    parse, not the aggregation, is the cost of a feed job.
+    """
+    write_table(landed_posts(feed), path)
+
+
 def post_quarantine(feed: DataFrame) -> DataFrame:
     """Feed rows whose payload is not a JSON object, as stored."""
     parsed = parse_feed(feed, keep_payload=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import catalogue, feed, ratings
@@ -96,3 +97,27 @@ def test_post_table_applies_notices_that_arrive_before_or_after_posts(spark, dat
     assert normalise(feed.read_post_table(spark, path).collect()) == want
     feed.merge_feed_into_post_table(spark, path, first)
     assert normalise(feed.read_post_table(spark, path).collect()) == want
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feed.top_hashtag,
+        feed.posts_per_language,
+        feed.hashtag_bursts,
+        feed.posts_after_deletes,
+        feed.posts_per_language_event_time,
+        feed.approx_distinct_posters_per_minute,
+        feed.rendered_posts,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_jobs_over_landed_posts_equal_jobs_over_raw_feed(spark, data_root, scratch_dir, job):
+    raw = read_post_feed(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(scratch_dir, "landed")
+    feed.land_post_table(raw, path)
+    landed = spark.read.parquet(path)
+    a, b = job(raw), job(landed)
+    if isinstance(a, tuple):
+        a, b = a[0], b[0]
+    assert normalise(b.collect()) == normalise(a.collect())
