@@ -165,6 +165,19 @@ def gated_post_counts(feed: DataFrame, lines: DataFrame) -> DataFrame:
     return with_window_end(counts).select("window_end", "lang", "n")
 
 
+def gate_pass_rate(feed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per language: posts, posts the gate lets through, and their share.
+
+    ``lang, n_posts, n_passed, pass_rate``; one row per language with a post.
+    Shows which languages the control stream actually keeps open.
+    """
+    decisions = gate_posts(feed, lines)
+    agg = decisions.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count(F.when(F.col("passed"), F.lit(1))).alias("n_passed")
+    )
+    return agg.withColumn("pass_rate", F.col("n_passed") / F.col("n_posts"))
+
+
 # Jobs over a folder of landed tables.
 
 
@@ -194,3 +207,7 @@ def controlled_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gated_post_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return gated_post_counts(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))
+
+
+def gate_pass_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gate_pass_rate(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))

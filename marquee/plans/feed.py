@@ -241,6 +241,24 @@ def top_k_hashtags_per_minute(feed: DataFrame, k: int = DEFAULT_TOP_K) -> DataFr
     return rank_window_counts(hashtag_window_counts(feed, MINUTE), k)
 
 
+def hashtag_hourly_trend(feed: DataFrame) -> DataFrame:
+    """Each hashtag's occurrences per hour and the change from the hour before.
+
+    ``window_end, tag, n, prev_n, change``: one row per hour and tag used in
+    it; ``prev_n`` is the tag's count in the preceding hour (0 when unused).
+    The previous hour is found by an equi-join on (tag, hour end), so no tag
+    is ever ordered in one task.
+    """
+    occ = tag_occurrences(posts(feed, fields=("tags",)), "arrived_at")
+    counts = with_window_end(windowed_counts(occ, "arrived_at", HOUR, ["tag"]))
+    earlier = counts.select(
+        "tag", (F.col("window_end") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), F.col("n").alias("prev_n")
+    )
+    joined = counts.join(earlier, ["tag", "window_end"], "left")
+    prev = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
+    return joined.select("window_end", "tag", "n", prev.alias("prev_n"), (F.col("n") - prev).alias("change"))
+
+
 # Whole-feed hashtag and language statistics.
 
 
@@ -487,3 +505,7 @@ def hashtag_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posts_per_language_event_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts_per_language_event_time(read_post_feed(spark, base_dir))[0]
+
+
+def hashtag_hourly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hashtag_hourly_trend(read_post_feed(spark, base_dir))
