@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Map job name to the SQL statement of what it returns."""
     out = {}
     for entry in resources.files(__name__).iterdir():

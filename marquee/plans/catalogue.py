@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.arrays import ordered_pairs
 from marquee.functions.genres import first_genre, genre_set, genre_tokens, is_valid_catalogue_row, valid_catalogue
 from marquee.functions.render import render_movie
 from marquee.schemas import MOVIES
@@ -89,22 +90,9 @@ def genre_movie_counts(movies: DataFrame) -> DataFrame:
     return tokens.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _ordered_pairs(sorted_arr: F.Column) -> F.Column:
-    """All ``(a, b)`` with ``a`` before ``b`` in a sorted, distinct array."""
-    return F.flatten(
-        F.transform(
-            sorted_arr,
-            lambda x, i: F.transform(
-                F.slice(sorted_arr, i + 2, F.size(sorted_arr)),
-                lambda y: F.struct(x.alias("a"), y.alias("b")),
-            ),
-        )
-    )
-
-
 def genre_pair_counts(movies: DataFrame) -> DataFrame:
     """Per unordered pair of different tokens, the number of valid rows listing both."""
-    pairs = valid_catalogue(movies).select(F.explode(_ordered_pairs(genre_set("genres"))).alias("p"))
+    pairs = valid_catalogue(movies).select(F.explode(ordered_pairs(genre_set("genres"))).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("genre_a"), F.col("p.b").alias("genre_b")).agg(F.count(F.lit(1)).alias("n"))
 
 

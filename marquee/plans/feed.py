@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.arrays import ordered_pairs
 from marquee.functions.posts import landed_posts, parse_feed, posts, tag_occurrences
 from marquee.functions.render import render_post
 from marquee.operators.buckets import running_max_before, sessions
@@ -270,10 +271,8 @@ def hashtag_first_seen(feed: DataFrame) -> DataFrame:
 
 def hashtag_pairs(feed: DataFrame) -> DataFrame:
     """Posts holding both of two different hashtags: ``tag_a, tag_b, n`` with ``tag_a < tag_b``."""
-    from marquee.plans.catalogue import _ordered_pairs
-
     distinct_tags = F.array_sort(F.array_distinct(F.col("tags")))
-    pairs = posts(feed, fields=("tags",)).select(F.explode(_ordered_pairs(distinct_tags)).alias("p"))
+    pairs = posts(feed, fields=("tags",)).select(F.explode(ordered_pairs(distinct_tags)).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(F.count(F.lit(1)).alias("n"))
 
 

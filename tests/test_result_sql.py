@@ -7,10 +7,10 @@ import os
 import pytest
 
 from marquee.jobs import table_jobs
-from marquee.plans import reference_sql
+from marquee.plans import result_sql
 from tests.compare import assert_same_rows, duckdb_result
 
-STATEMENTS = reference_sql()
+STATEMENTS = result_sql()
 JOBS = table_jobs()
 
 
