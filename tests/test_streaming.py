@@ -156,3 +156,34 @@ def test_gated_counts_stream_equals_batch(spark, scratch_dir, data_root):
     streamed = spark.read.parquet(out)
     batch = control.gated_post_counts(posts_table, lines)
     assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
+
+
+def test_event_time_streams_equal_batch(spark, scratch_dir, feed_table):
+    from marquee.streaming import event_time
+
+    src = os.path.join(scratch_dir, "src")
+    staging, late = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "late")
+    out = os.path.join(scratch_dir, "out")
+    ck1, ck2 = os.path.join(scratch_dir, "ck1"), os.path.join(scratch_dir, "ck2")
+    cut = feed_table.approxQuantile("seq", [0.5], 0.0)[0]
+    first, second = feed_table.where(F.col("seq") <= cut), feed_table.where(F.col("seq") > cut)
+    last_ms = feed_table.select(F.max("arrived_at")).first()[0]
+
+    def run():
+        event_time.split_late_posts(read_feed_stream(spark, src), staging, late, ck1, available_now=True).awaitTermination()
+        counts = event_time.staged_counts_stream(spark, staging)
+        jobs.start_append(counts, out, ck2, available_now=True).awaitTermination()
+
+    write_chunk(first, src, "part-1")
+    run()
+    write_chunk(second, src, "part-2")
+    # A post created a day after the feed (made up for the test) closes every window.
+    far = int(last_ms.timestamp() * 1000) + 86_400_000
+    beat = spark.createDataFrame(
+        [(10**15, last_ms, '{"timestamp_ms":"%d"}' % far)], "seq bigint, arrived_at timestamp, payload string"
+    )
+    write_chunk(beat, src, "part-3")
+    run()
+    batch_counts, batch_late = feed.posts_per_language_event_time(feed_table)
+    assert normalise(spark.read.parquet(out).select(*batch_counts.columns).collect()) == normalise(batch_counts.collect())
+    assert normalise(spark.read.parquet(late).select(*batch_late.columns).collect()) == normalise(batch_late.collect())
