@@ -10,8 +10,9 @@ query resumes with the flags it had.
 
 A popular language would put all its posts of a micro-batch into one task,
 so posts are spread over ``salts`` groups per language by a hash of their
-seq, and every command is copied to each of its language's salts: every salt
-then holds the same flag.
+seq (by default as many as the session's shuffle partitions), and every
+command is copied to each of its language's salts: every salt then holds the
+same flag. Commands are few, so the copies cost little.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from marquee.functions.controls import parse_commands
 from marquee.functions.posts import posts, tag_occurrences
 
-DEFAULT_SALTS = 4
 
 _OUTPUT = T.StructType(
     [
@@ -56,8 +56,13 @@ def _gate_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     yield out
 
 
-def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def _salts(df: DataFrame, salts: int | None) -> int:
+    return salts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int | None = None) -> DataFrame:
     """Every post of the feed stream with ``passed``; appended once per post."""
+    salts = _salts(feed_stream, salts)
     p = posts(feed_stream, fields=("lang", "tags")).select(
         "seq",
         "arrived_at",
@@ -84,14 +89,16 @@ def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int =
     )
 
 
-def controlled_hashtags_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def controlled_hashtags_stream(
+    feed_stream: DataFrame, control_stream: DataFrame, salts: int | None = None
+) -> DataFrame:
     """Hashtag occurrences of posts that pass the gate: ``lang, tag``, appended once."""
     passed = gate_stream(feed_stream, control_stream, salts).where("passed")
     return tag_occurrences(passed, "lang").select("lang", "tag")
 
 
 def gated_post_counts_stream(
-    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int = DEFAULT_SALTS
+    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int | None = None
 ) -> DataFrame:
     """Passed posts per language per minute, each window emitted once after it closes.
 
