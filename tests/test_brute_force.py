@@ -220,3 +220,13 @@ def test_recommendations_are_unseen_and_ranked(spark, data_root):
         assert all(a[1] >= b[1] for a, b in zip(items, items[1:]))
         n_seen = sum(1 for (u, _) in seen if u == user)
         assert len(items) == min(5, n_movies - n_seen)
+
+
+def test_distinct_estimate_uses_the_sketch_for_large_groups_and_exact_counts_below(spark):
+    from marquee.operators.sketches import EXACT_BELOW, approx_distinct
+
+    big = spark.range(5 * EXACT_BELOW).select(F.lit("big").alias("k"), (F.col("id") % (3 * EXACT_BELOW)).alias("v"))
+    tiny = spark.createDataFrame([("tiny", v) for v in (1, 2, 2, 3, 5, 8, 13, 21, 34)], "k string, v bigint")
+    got = {r.k: r.n for r in approx_distinct(big.unionByName(tiny), ["k"], "v", "n").collect()}
+    assert got["tiny"] == 8
+    assert abs(got["big"] - 3 * EXACT_BELOW) <= 0.1 * 3 * EXACT_BELOW
