@@ -21,7 +21,7 @@ from marquee.functions.render import render_post
 from marquee.operators.buckets import running_max_before, sessions
 from marquee.operators.graph import connected_components, undirected
 from marquee.operators.relational import filter_equals
-from marquee.operators.sketches import DISTINCT_RSD, approx_distinct, heavy_hitters
+from marquee.operators.sketches import approx_distinct, heavy_hitters
 from marquee.operators.windows import windowed_argmax, windowed_counts, windowed_top_k, with_window_end
 from marquee.sources.sinks import latest_version, read_version, write_table, write_version
 from marquee.sources.tables import read_post_feed
@@ -320,9 +320,12 @@ def approx_distinct_posters_per_minute(feed: DataFrame) -> DataFrame:
     """Estimated distinct posting users per minute: ``window_end, n_users_est``."""
     p = posts(feed, fields=("user_id", "is_delete")).where(F.col("user_id").isNotNull() & ~F.col("is_delete"))
     if p.isStreaming:
-        est = p.groupBy(F.window("arrived_at", MINUTE).alias("window")).agg(
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("n_users_est")
-        )
+        # A stream cannot re-read small windows exactly afterwards, so it
+        # counts them exactly from the start: distinct (window, user) pairs,
+        # then pairs per window. The state holds the open windows' active
+        # users, which the watermark expires.
+        pairs = p.groupBy(F.window("arrived_at", MINUTE).alias("window"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+        est = pairs.groupBy("window").agg(F.count(F.lit(1)).cast("double").alias("n_users_est"))
         return with_window_end(est).select("window_end", "n_users_est")
     minutes = p.withColumn("window_end", F.window("arrived_at", MINUTE).getField("end"))
     return approx_distinct(minutes, ["window_end"], "user_id", "n_users_est")
