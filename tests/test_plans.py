@@ -66,7 +66,12 @@ def test_each_feed_scan_parses_json_once(tables):
         assert text.count("from_json") == text.count("Scan parquet"), job.__name__
 
 
-def test_gate_does_not_sort_posts_by_language(tables):
+def test_gate_orders_only_commands(tables):
+    """Every window operator of the gate belongs to the command side; posts are only joined."""
+    from marquee.functions.controls import parse_commands
+
     _, _, posts, lines = tables
-    text = plan(control.gate_decisions(posts, lines))
-    assert "rangepartitioning" not in text.lower()
+    gate_plan = plan(control.gate_decisions(posts, lines))
+    command_plan = plan(control.open_intervals(parse_commands(lines)))
+    assert gate_plan.count("Window ") == command_plan.count("Window ") > 0
+    assert "rangepartitioning" not in gate_plan.lower()
