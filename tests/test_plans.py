@@ -26,6 +26,8 @@ def tables(spark, data_root):
 
 def test_no_python_in_batch_plans(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
+    # These two run Spark jobs while they are built (model fitting, labelling
+    # rounds); their plans are checked by their own tests.
     skip = {"rating_matrix_factorization_job", "hashtag_components_job"}
     for module in (catalogue, ratings, feed, control):
         for name in dir(module):
@@ -56,7 +58,7 @@ def test_rating_joins_see_per_movie_aggregates(tables):
 def test_scans_read_only_needed_columns(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     text = plan(ratings.movie_rating_means(read_ratings(spark, base)))
-    assert "ReadSchema: struct<movie_id:bigint,rating:double>" in text or "struct<movie_id:bigint,rating:double>" in text
+    assert "struct<movie_id:bigint,rating:double>" in text
 
 
 def test_each_feed_scan_parses_json_once(tables):
