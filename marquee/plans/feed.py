@@ -393,6 +393,11 @@ def posts_per_language_event_time(
     return counts, late
 
 
+def late_posts(feed: DataFrame) -> DataFrame:
+    """The posts the event-time count sets aside as late: ``seq, arrived_at, lang, created_at``."""
+    return posts_per_language_event_time(feed)[1]
+
+
 # Jobs over a folder of landed tables.
 
 
@@ -514,3 +519,7 @@ def posts_per_language_event_time_job(spark: SparkSession, base_dir: str) -> Dat
 
 def hashtag_hourly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_hourly_trend(read_post_feed(spark, base_dir))
+
+
+def late_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_posts(read_post_feed(spark, base_dir))
