@@ -165,6 +165,17 @@ def gated_post_counts(feed: DataFrame, lines: DataFrame) -> DataFrame:
     return with_window_end(counts).select("window_end", "lang", "n")
 
 
+def gated_hashtag_counts_per_minute(feed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hashtag occurrences per language and minute among posts the gate lets through.
+
+    ``window_end, lang, tag, n``: the windowed form of the gated hashtags.
+    """
+    passed = gate_posts(feed, lines, ["tags"]).where("passed")
+    occ = tag_occurrences(passed, "arrived_at", "lang")
+    counts = windowed_counts(occ, "arrived_at", "1 minute", ["lang", "tag"])
+    return with_window_end(counts).select("window_end", "lang", "tag", "n")
+
+
 def gate_pass_rate(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Per language: posts, posts the gate lets through, and their share.
 
@@ -211,3 +222,7 @@ def gated_post_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gate_pass_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return gate_pass_rate(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))
+
+
+def gated_hashtag_counts_per_minute_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gated_hashtag_counts_per_minute(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))
