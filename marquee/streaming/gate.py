@@ -113,3 +113,24 @@ def gated_post_counts_stream(
         F.count(F.when(F.col("passed"), F.lit(1))).alias("n")
     )
     return counts.where(F.col("n") > 0).select(F.col("window.end").alias("window_end"), "lang", "n")
+
+
+def gated_hashtag_counts_stream(
+    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int | None = None
+) -> DataFrame:
+    """Hashtag occurrences per language and minute among passed posts, each window emitted once.
+
+    As in :func:`gated_post_counts_stream` every post keeps moving event
+    time: posts that do not pass keep one row with a null tag, and the null
+    groups are dropped after the aggregate.
+    """
+    gated = gate_stream(feed_stream, control_stream, salts).withWatermark("arrived_at", delay)
+    tags = gated.select(
+        "arrived_at", "lang", F.explode_outer(F.when(F.col("passed"), F.col("tags"))).alias("tag")
+    )
+    counts = tags.groupBy(F.window("arrived_at", "1 minute").alias("window"), "lang", "tag").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.where(F.col("tag").isNotNull()).select(
+        F.col("window.end").alias("window_end"), "lang", "tag", "n"
+    )

@@ -132,7 +132,15 @@ def test_burst_stream_equals_batch(spark, scratch_dir, feed_table):
     assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
 
 
-def test_gated_counts_stream_equals_batch(spark, scratch_dir, data_root):
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        (gate.gated_post_counts_stream, control.gated_post_counts),
+        (gate.gated_hashtag_counts_stream, control.gated_hashtag_counts_per_minute),
+    ],
+    ids=["posts", "hashtags"],
+)
+def test_gated_counts_stream_equals_batch(spark, scratch_dir, data_root, stream_job, batch_job):
     base = os.path.join(data_root, "sf0.01")
     posts_table = read_post_feed(spark, base)
     lines = read_control_lines(spark, base)
@@ -143,7 +151,7 @@ def test_gated_counts_stream_equals_batch(spark, scratch_dir, data_root):
     c1, c2 = split_at(lines, cut)
 
     def run():
-        df = gate.gated_post_counts_stream(read_feed_stream(spark, psrc), read_control_stream(spark, csrc))
+        df = stream_job(read_feed_stream(spark, psrc), read_control_stream(spark, csrc))
         jobs.start_append(df, out, ckpt, available_now=True).awaitTermination()
 
     write_chunk(p1, psrc, "part-1")
@@ -154,7 +162,7 @@ def test_gated_counts_stream_equals_batch(spark, scratch_dir, data_root):
     write_chunk(heartbeat(spark, last), psrc, "part-3")
     run()
     streamed = spark.read.parquet(out)
-    batch = control.gated_post_counts(posts_table, lines)
+    batch = batch_job(posts_table, lines)
     assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
 
 
