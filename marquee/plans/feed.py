@@ -1,10 +1,13 @@
-"""Jobs over the raw post feed.
+"""Jobs over the post feed.
 
 A feed row is ``(seq, arrived_at, payload)``. Posts are the rows whose payload
 is a JSON object; deletion notices are posts with empty fields, and a
 redelivered row counts again wherever posts are counted. Windows are
 epoch-aligned on ``arrived_at`` and labelled by their exclusive end.
 
+Every job takes either the raw feed or a landed post table written by
+:func:`land_post_table`; on the landed table nothing is parsed.
+
 The windowed jobs take a feed DataFrame that may be a stream: on a stream the
 caller sets the watermark on ``arrived_at`` (see ``marquee.streaming``) and
 each window is emitted once after it closes.
