@@ -130,15 +130,15 @@ def top_rated_movies(
 
     Winners are chosen before titles are attached, so a winner missing from
     the catalogue is dropped, not replaced. The winners (at most ``k`` rows)
-    are broadcast into the catalogue scan.
+    are broadcast into the catalogue scan, which stays parallel; only the
+    joined rows (the winners' catalogue lines) move to one task to be
+    ordered, as a global sort would sample and range-partition them first.
     """
     supported = mean_with_support(ratings, "movie_id", "rating", threshold)
     winners = top_k(supported, "avg_rating", "movie_id", k)
     titles = valid_catalogue(movies).select("movie_id", "title")
-    joined = attach_titles(winners, titles)
-    return joined.select("movie_id", "title", "avg_rating").orderBy(
-        F.col("avg_rating").desc(), F.col("movie_id"), F.col("title")
-    )
+    joined = attach_titles(winners, titles).select("movie_id", "title", "avg_rating")
+    return joined.repartition(1).sortWithinPartitions(F.col("avg_rating").desc(), F.col("movie_id"), F.col("title"))
 
 
 def score_bands(ratings: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -77,3 +77,9 @@ def test_gate_orders_only_commands(tables):
     command_plan = plan(control.open_intervals(parse_commands(lines)))
     assert gate_plan.count("Window ") == command_plan.count("Window ") > 0
     assert "rangepartitioning" not in gate_plan.lower()
+
+
+def test_top_rated_movies_keeps_the_catalogue_scan_parallel(tables):
+    movies, r, _, _ = tables
+    text = plan(ratings.top_rated_movies(movies, r))
+    assert "Coalesce" not in text and "rangepartitioning" not in text.lower()
