@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 
 
@@ -36,8 +37,8 @@ def latest_version(spark, path: str) -> int | None:
 
     try:
         return spark.read.parquet(path).select(F.max(VERSION)).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +50,8 @@ def _high_water(spark: SparkSession, state_path: str, batch_id: int):
     """Greatest creation time (ms) of all batches before ``batch_id``; None before the first."""
     try:
         states = spark.read.parquet(state_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     row = states.where(F.col("batch") < F.lit(batch_id)).orderBy(F.col("batch").desc()).select("high").first()
