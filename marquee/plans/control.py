@@ -64,9 +64,11 @@ def language_gate_intervals(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCK
     language is not ``on``, and ends at the next ``off`` command (``open_to``
     null when none follows). Commands are scanned per (language, time
     bucket); the previous flag and the next ``off`` across bucket borders
-    come from one summary row per language and bucket.
+    come from one summary row per language and bucket. Redelivered lines are
+    dropped first (a partially aggregated distinct on seq and position):
+    copies repeat a command without changing any run.
     """
-    cmds = parse_commands(lines)
+    cmds = parse_commands(lines).dropDuplicates(["seq", "pos"])
     b = cmds.withColumn("_b", bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000)).withColumn(
         "_off_at", F.when(~F.col("enabled"), F.col("arrived_at"))
     )

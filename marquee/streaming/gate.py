@@ -9,10 +9,12 @@ micro-batches arrival order decides. The flag is checkpointed, so a restarted
 query resumes with the flags it had.
 
 A popular language would put all its posts of a micro-batch into one task,
-so posts are spread over ``salts`` groups per language by a hash of their
-seq (by default as many as the session's shuffle partitions), and every
-command is copied to each of its language's salts: every salt then holds the
-same flag. Commands are few, so the copies cost little.
+so posts are spread at random over ``salts`` groups per language (by
+default as many as the session's shuffle partitions; random so that even
+many redelivered copies of one post spread), and every command is copied to
+each of its language's salts: every salt then holds the same flag. A post
+never changes a flag, so which salt it lands in does not change its result.
+Commands are few, so the copies cost little.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int |
         F.lit(0).alias("pos"),
         F.lit(None).cast("boolean").alias("enabled"),
         "tags",
-        F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int").alias("salt"),
+        F.floor(F.rand() * F.lit(salts)).cast("int").alias("salt"),
     )
     c = parse_commands(control_stream).select(
         "seq",
