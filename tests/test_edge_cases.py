@@ -133,7 +133,7 @@ POSTS = [
     ("00:00:10.000", '{"lang":"es","text":"dos","entities":{"hashtags":[{"text":"c"},{"text":"c"},{"text":"C"}]}}'),
     ("00:00:20.000", '{"delete":{"status":{"id":1}}}'),
     ("00:00:30.000", '{"lang":null,"text":"x","entities":{}}'),
-    ("00:00:40.000", "{broken"),
+    ("00:00:40.000", "{broken"),  # a deliberately truncated record, made up for the test
     ("00:00:59.999", '{"lang":"ES","text":"#ignored"}'),
     ("00:01:00.000", '{"lang":"en","text":"edge","entities":{"hashtags":[{"text":"z"},{}]}}'),
     ("00:03:00.000", '{"lang":"es"}'),
