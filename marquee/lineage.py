@@ -7,14 +7,18 @@ never forces a recomputation from the first iteration.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local default would not be
-    visible to the other executors of a cluster.
+    When the session names none and its master is local (driver and
+    executors are one process on one machine), a fresh temporary folder is
+    used. On a cluster it raises instead: a machine-local folder would not be
+    visible to the other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,7 +26,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured
 
