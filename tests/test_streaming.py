@@ -195,3 +195,10 @@ def test_event_time_streams_equal_batch(spark, scratch_dir, feed_table):
     batch_counts, batch_late = feed.posts_per_language_event_time(feed_table)
     assert normalise(spark.read.parquet(out).select(*batch_counts.columns).collect()) == normalise(batch_counts.collect())
     assert normalise(spark.read.parquet(late).select(*batch_late.columns).collect()) == normalise(batch_late.collect())
+
+
+def test_windowed_stream_equals_batch_on_dirty_tables(spark, scratch_dir, data_root):
+    dirty = read_post_feed(spark, os.path.join(data_root, "odd"))
+    streamed = _replay(spark, scratch_dir, dirty, lambda s: jobs.windowed_job(s, feed.top_hashtag_per_language))
+    batch = feed.top_hashtag_per_language(dirty)
+    assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
