@@ -202,3 +202,12 @@ def test_windowed_stream_equals_batch_on_dirty_tables(spark, scratch_dir, data_r
     streamed = _replay(spark, scratch_dir, dirty, lambda s: jobs.windowed_job(s, feed.top_hashtag_per_language))
     batch = feed.top_hashtag_per_language(dirty)
     assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
+
+
+def test_feed_stream_reads_json_lines(spark, scratch_dir, feed_table):
+    src, out, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "out", "ckpt"))
+    feed_table.coalesce(1).write.json(os.path.join(src, "part-1"))
+    stream = read_feed_stream(spark, src, fmt="json")
+    jobs.start_append(jobs.posts_in_language_stream(stream), out, ckpt, available_now=True).awaitTermination()
+    batch = feed.posts_in_language(feed_table)
+    assert normalise(spark.read.parquet(out).collect()) == normalise(batch.collect())
