@@ -3,7 +3,9 @@
 Spark's ``DROPMALFORMED`` mode decides per selected column, so the rows it
 keeps change with the projection (``count()`` sees every line). The lenient
 scan therefore reads each line as text and parses it with ``from_csv`` and an
-explicit rule, which gives the same rows under any projection.
+explicit rule, which gives the same rows under any projection. It reads one
+record per line: a quoted field may hold commas and doubled quotes, but not a
+line break.
 """
 
 from __future__ import annotations
