@@ -230,3 +230,19 @@ def test_distinct_estimate_uses_the_sketch_for_large_groups_and_exact_counts_bel
     got = {r.k: r.n for r in approx_distinct(big.unionByName(tiny), ["k"], "v", "n").collect()}
     assert got["tiny"] == 8
     assert abs(got["big"] - 3 * EXACT_BELOW) <= 0.1 * 3 * EXACT_BELOW
+
+
+def test_bucket_widths_do_not_change_results(spark, base):
+    from marquee.plans import control
+    from marquee.sources.tables import read_control_lines
+    from tests.compare import normalise
+
+    raw, lines = read_post_feed(spark, base), read_control_lines(spark, base)
+    gates = [
+        normalise(control.gate_posts(raw, lines, ["tags"], bucket_seconds=w).collect()) for w in (60, 3600, 86400)
+    ]
+    assert gates[0] == gates[1] == gates[2]
+    runs = [normalise(control.language_gate_intervals(lines, bucket_seconds=w).collect()) for w in (60, 3600, 86400)]
+    assert runs[0] == runs[1] == runs[2]
+    late = [normalise(feed.posts_per_language_event_time(raw, seq_bucket=w)[1].collect()) for w in (7, 1000, 10**6)]
+    assert late[0] == late[1] == late[2]
