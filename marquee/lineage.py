@@ -1,39 +1,50 @@
-"""Reliable checkpoints for iterative jobs.
+"""Shared folders for intermediate results.
 
-Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which writes
-to the shared folder named by ``spark.checkpoint.dir``, so a lost executor
-never forces a recomputation from the first iteration.
+Iterative and multi-pass jobs cut their lineage by writing to a folder every
+executor can reach, so a lost executor never forces a recomputation from the
+first step. The folder is ``spark.checkpoint.dir``; a session that names none
+uses a folder below its warehouse (``spark.sql.warehouse.dir``). The same rule
+holds on every master.
 """
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that the driver and all executors share."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
 
-    When the session names none and its master is local (driver and
-    executors are one process on one machine), a fresh temporary folder is
-    used. On a cluster it raises instead: a machine-local folder would not be
-    visible to the other executors.
-    """
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that no other run uses; nothing is created yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set to the shared folder where it is unset."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="marquee-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it with a fresh lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def land(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return the table.
+
+    Like :func:`cut_lineage`, but compressed and columnar: later steps read
+    only the columns they use.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
