@@ -23,15 +23,15 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: each node with the smallest node of its component.
 
     ``nodes`` has a ``node`` column (isolated nodes are their own component);
     ``edges`` has ``src, dst`` in both directions (see :func:`undirected`).
     Labels start as the smaller of a node and its smallest neighbour. Each
     round carries the previous label along, so whether anything changed is
-    read from the checkpointed labels without another join. Raises if the
-    labels have not settled after ``max_rounds`` rounds.
+    read from the checkpointed labels without another join. It ends when a
+    round changes no label, which it must, since labels only decrease.
     """
     edges = cut_lineage(edges)
     smallest_neighbour = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nb"))
@@ -41,7 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .join(smallest_neighbour, "node", "left")
         .select("node", F.least(F.col("node"), F.coalesce(F.col("nb"), F.col("node"))).alias("label"))
     )
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
@@ -57,4 +57,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped.drop("old")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
