@@ -20,7 +20,8 @@ def sketch(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
     rounds. Bins that are still empty after ``size`` rounds are filled one by
     one with the smallest value of the whole set, so every coordinate fills.
     Compared with independent minima this costs one pass for a large set, and
-    the number of equal coordinates is concentrated at least as well.
+    the number of equal coordinates is concentrated at least as well. ``size``
+    is at most 2,000.
     """
     elements = np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -31,7 +32,7 @@ def sketch(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
             break
         value = mixed(elements + np.uint64((step + 1) * 0xD6E8FEB86659FD93 % (1 << 64)))
         place = (value % np.uint64(size)).astype(np.int64) if step < size else step - size
-        np.minimum.at(flat, owner * size + place, (value >> np.uint64(9)) | np.uint64(step << 55))
+        np.minimum.at(flat, owner * size + place, (value >> np.uint64(12)) | np.uint64(step << 52))
         waiting = (rows == _EMPTY).any(1)[owner]
         elements, owner = elements[waiting], owner[waiting]
     return rows
