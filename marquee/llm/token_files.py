@@ -38,7 +38,7 @@ MAGIC = b"TOKIDS1"
 TAIL = 32 + 8 + 1 + len(MAGIC)
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_DOCUMENTS = 500
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000  # half of what an encoder remembers at most
 
 
 class WordEncoder(dict):
@@ -55,9 +55,14 @@ class WordEncoder(dict):
             raise ValueError(f"{path} does not drop white space")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+        self.older: dict[str, bytes] = {}  # words not met since the cache was last full
+
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
