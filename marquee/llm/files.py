@@ -21,7 +21,7 @@ def new_file(folder: str, stem: str, suffix: str) -> Iterator[tuple[str, NativeF
     path = f"{folder.rstrip('/')}/{stem}-{uuid.uuid4().hex}{suffix}"
     store, name = FileSystem.from_uri(path)
     store.create_dir(name.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(name) as out:
+    with store.open_output_stream(name, compression=None) as out:
         yield path, out
 
 

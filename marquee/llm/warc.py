@@ -1,7 +1,7 @@
 """WARC archives of web pages, written and read as chunk rows.
 
 A payload travels as rows of (record, chunk number, chunk) of bounded size.
-The writer streams them into WARC 1.1 files; the reader streams the files
+The writer streams them into WARC 1.1 files, a gzip member per record; the reader streams the files
 back as chunk rows that carry the running length and SHA-1 digest, so neither
 side ever holds a whole record.
 
@@ -12,8 +12,10 @@ the others become ``revisit`` records that refer to it.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
+import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
 
@@ -103,23 +105,27 @@ def write_archives(chunks: DataFrame, folder: str, date: str = "1970-01-01T00:00
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, end = 0, b""
-        with new_file(folder, f"pages-{TaskContext.get().partitionId():05d}", ".warc") as (path, out):
+        records, press = 0, None
+        with new_file(folder, f"pages-{TaskContext.get().partitionId():05d}", ".warc.gz") as (path, out):
             for batch in batches:
                 data = batch.column("chunk")
                 for i, r in enumerate(batch.drop_columns(["chunk"]).to_pylist()):
                     if r["chunk_no"] == 0:
-                        out.write(end + _header(r, date))
-                        records, end = records + 1, b"\r\n\r\n"
-                    out.write(data[i].as_buffer())
-            out.write(end)
+                        if press:
+                            out.write(press.compress(b"\r\n\r\n") + press.flush())
+                        press = zlib.compressobj(1, wbits=31)  # a gzip member for each record
+                        out.write(press.compress(_header(r, date)))
+                        records += 1
+                    out.write(press.compress(data[i].as_buffer()))
+            if press:
+                out.write(press.compress(b"\r\n\r\n") + press.flush())
         if records:
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
     return land(chunks.mapInArrow(run, "path string, records bigint"), "warc-manifest")
 
 
-def _fields(stream: io.BufferedReader) -> tuple[dict[str, str], int]:
+def _fields(stream: gzip.GzipFile) -> tuple[dict[str, str], int]:
     """Header fields up to the blank line, names in lower case, and the bytes they took."""
     fields, size = {}, 0
     while line := stream.readline():
@@ -133,7 +139,7 @@ def _fields(stream: io.BufferedReader) -> tuple[dict[str, str], int]:
 
 def _records(path: str, chunk_bytes: int, payload: bool) -> Iterator[tuple]:
     """The chunk rows of one archive file, in the columns of ``_CHUNKS``."""
-    with io.BufferedReader(open_file(path), 1 << 16) as stream:
+    with io.BufferedReader(open_file(path), 1 << 16) as file, gzip.GzipFile(fileobj=file) as stream:
         while version := stream.readline():
             if not version.strip():
                 continue  # the blank lines between records
