@@ -74,6 +74,11 @@ def post_tags(record: Column) -> Column:
     return F.coalesce(F.filter(texts, lambda t: t.isNotNull()), F.array().cast("array<string>"))
 
 
+def _ends_after_object(payload: Column) -> Column:
+    """Whether nothing follows the object that ``payload`` starts with; ``from_json`` ignores what does."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_feed(
     feed: DataFrame, strict: bool = False, keep_payload: bool = False, fields: Sequence[str] = ALL_FIELDS
 ) -> DataFrame:
@@ -109,7 +114,7 @@ def parse_feed(
     )
     ok = (
         F.when(F.col("_unparsed"), F.lit(False))
-        .when(F.col("_corrupt_record").isNull(), F.lit(True))
+        .when(F.col("_corrupt_record").isNull(), _ends_after_object(F.col("payload")))
         .otherwise(F.json_object_keys(F.col("payload")).isNotNull())
     )
     if strict:

@@ -8,49 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct counts: 2%, i.e.
-# 4096 registers per sketch (1.6% standard error once a sketch leaves its
-# linear-counting range).
-DISTINCT_RSD = 0.02
-# Groups whose sketch estimate is below this are counted exactly instead. A
-# sketch can be off by one on a handful of items (two items sharing a
-# register), which is more than 10% of a tiny count; from this size on a 10%
-# error is more than six standard errors away.
-EXACT_BELOW = 10_000
+# Base-2 logarithm of the registers per distinct-count sketch: a standard error of 1.6%.
+SKETCH_BITS = 12
 
 # Accuracy parameter of the quantile sketch: the rank error is at most
 # n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    item: str,
-    out: str,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
+def approx_distinct(df: DataFrame, keys: Sequence[str | Column], item: str, out: str) -> DataFrame:
     """Estimated number of distinct non-null ``item`` values per key.
 
-    Every key gets a HyperLogLog++ sketch, merged per task before the
-    shuffle, so a hot key costs one sketch per task. Keys the sketch puts
-    below ``exact_below`` are then counted exactly over their own rows only
-    (a semi-join on those keys), so no estimate is off by more than the
-    sketch's error on a large count.
+    One HyperLogLog sketch per key, merged per task before the shuffle, so a
+    hot key costs one sketch per task. Batch and streaming alike.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
-    exact = (
-        df.join(small, list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(item).alias("_exact"))
-    )
-    joined = est.join(exact, list(keys), "left")
-    return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(item, SKETCH_BITS))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias(out))
 
 
 def approx_median(

@@ -57,44 +57,21 @@ def latest_control_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def language_gate_intervals(lines: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def language_gate_intervals(lines: DataFrame) -> DataFrame:
     """Open runs per language: ``lang, open_from, open_to``.
 
     A run starts at an ``on`` command whose previous command for the
     language is not ``on``, and ends at the next ``off`` command (``open_to``
-    null when none follows). Commands are scanned per (language, time
-    bucket); the previous flag and the next ``off`` across bucket borders
-    come from one summary row per language and bucket. Redelivered lines are
-    dropped first (a partially aggregated distinct on seq and position):
-    copies repeat a command without changing any run.
+    null when none follows). Only commands that change the flag matter, so
+    each run is such a command and the one after it. Redelivered lines are
+    dropped first (a partially aggregated distinct on seq and position).
     """
     cmds = parse_commands(lines).dropDuplicates(["seq", "pos"])
-    b = cmds.withColumn("_b", bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000)).withColumn(
-        "_off_at", F.when(~F.col("enabled"), F.col("arrived_at"))
-    )
-    order = [F.col("arrived_at"), F.col("seq"), F.col("pos")]
-    in_bucket = Window.partitionBy("lang", "_b").orderBy(*order)
-    local = b.withColumn("_prev", F.lag("enabled").over(in_bucket)).withColumn(
-        "_next_off", F.min("_off_at").over(in_bucket.rowsBetween(1, Window.unboundedFollowing))
-    )
-    summary = b.groupBy("lang", "_b").agg(
-        F.max_by("enabled", F.struct(*order)).alias("_last_flag"), F.min("_off_at").alias("_first_off")
-    )
-    across = Window.partitionBy("lang").orderBy("_b")
-    carry = summary.select(
-        "lang",
-        "_b",
-        F.lag("_last_flag").over(across).alias("_prev_bucket_flag"),
-        F.min("_first_off").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later_off"),
-    )
-    joined = local.join(carry, ["lang", "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_flag"), F.lit(False))
-    starts = joined.where(F.col("enabled") & ~prev)
-    return starts.select(
-        "lang",
-        F.col("arrived_at").alias("open_from"),
-        F.coalesce(F.col("_next_off"), F.col("_later_off")).alias("open_to"),
-    )
+    in_order = Window.partitionBy("lang").orderBy("arrived_at", "seq", "pos")
+    before = F.coalesce(F.lag("enabled").over(in_order), F.lit(False))
+    changes = cmds.withColumn("_before", before).where(F.col("enabled") != F.col("_before"))
+    runs = changes.withColumn("open_to", F.lead("arrived_at").over(in_order)).where("enabled")
+    return runs.select("lang", F.col("arrived_at").alias("open_from"), "open_to")
 
 
 def open_intervals(cmds: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

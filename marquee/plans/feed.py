@@ -322,16 +322,8 @@ def approx_distinct_hashtags_per_language(feed: DataFrame) -> DataFrame:
 def approx_distinct_posters_per_minute(feed: DataFrame) -> DataFrame:
     """Estimated distinct posting users per minute: ``window_end, n_users_est``."""
     p = posts(feed, fields=("user_id", "is_delete")).where(F.col("user_id").isNotNull() & ~F.col("is_delete"))
-    if p.isStreaming:
-        # A stream cannot re-read small windows exactly afterwards, so it
-        # counts them exactly from the start: distinct (window, user) pairs,
-        # then pairs per window. The state holds the open windows' active
-        # users, which the watermark expires.
-        pairs = p.groupBy(F.window("arrived_at", MINUTE).alias("window"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
-        est = pairs.groupBy("window").agg(F.count(F.lit(1)).cast("double").alias("n_users_est"))
-        return with_window_end(est).select("window_end", "n_users_est")
-    minutes = p.withColumn("window_end", F.window("arrived_at", MINUTE).getField("end"))
-    return approx_distinct(minutes, ["window_end"], "user_id", "n_users_est")
+    counts = approx_distinct(p, [F.window("arrived_at", MINUTE).alias("window")], "user_id", "n_users_est")
+    return with_window_end(counts).select("window_end", "n_users_est")
 
 
 def heavy_hitter_hashtags(feed: DataFrame, phi: float = DEFAULT_PHI) -> DataFrame:

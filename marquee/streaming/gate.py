@@ -41,6 +41,8 @@ _OUTPUT = T.StructType(
     ]
 )
 _STATE = T.StructType([T.StructField("enabled", T.BooleanType())])
+# Groups the posts of a language are spread over.
+SALTS = 32
 _ORDER = ["arrived_at", "kind", "seq", "pos"]
 
 
@@ -58,13 +60,12 @@ def _gate_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     yield out
 
 
-def _salts(df: DataFrame, salts: int | None) -> int:
-    return salts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Every post of the feed stream with ``passed``; appended once per post.
 
-
-def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int | None = None) -> DataFrame:
-    """Every post of the feed stream with ``passed``; appended once per post."""
-    salts = _salts(feed_stream, salts)
+    The flags are kept per language and salt, so ``salts`` belongs to the
+    checkpoint: restart a query with the number it began with.
+    """
     p = posts(feed_stream, fields=("lang", "tags")).select(
         "seq",
         "arrived_at",
@@ -92,7 +93,7 @@ def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int |
 
 
 def controlled_hashtags_stream(
-    feed_stream: DataFrame, control_stream: DataFrame, salts: int | None = None
+    feed_stream: DataFrame, control_stream: DataFrame, salts: int = SALTS
 ) -> DataFrame:
     """Hashtag occurrences of posts that pass the gate: ``lang, tag``, appended once."""
     passed = gate_stream(feed_stream, control_stream, salts).where("passed")
@@ -100,7 +101,7 @@ def controlled_hashtags_stream(
 
 
 def gated_post_counts_stream(
-    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int | None = None
+    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int = SALTS
 ) -> DataFrame:
     """Passed posts per language per minute, each window emitted once after it closes.
 
@@ -118,7 +119,7 @@ def gated_post_counts_stream(
 
 
 def gated_hashtag_counts_stream(
-    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int | None = None
+    feed_stream: DataFrame, control_stream: DataFrame, delay: str = "10 minutes", salts: int = SALTS
 ) -> DataFrame:
     """Hashtag occurrences per language and minute among passed posts, each window emitted once.
 

@@ -222,14 +222,14 @@ def test_recommendations_are_unseen_and_ranked(spark, data_root):
         assert len(items) == min(5, n_movies - n_seen)
 
 
-def test_distinct_estimate_uses_the_sketch_for_large_groups_and_exact_counts_below(spark):
-    from marquee.operators.sketches import EXACT_BELOW, approx_distinct
+def test_distinct_estimates_of_large_and_tiny_groups(spark):
+    from marquee.operators.sketches import approx_distinct
 
-    big = spark.range(5 * EXACT_BELOW).select(F.lit("big").alias("k"), (F.col("id") % (3 * EXACT_BELOW)).alias("v"))
+    big = spark.range(50_000).select(F.lit("big").alias("k"), (F.col("id") % 30_000).alias("v"))
     tiny = spark.createDataFrame([("tiny", v) for v in (1, 2, 2, 3, 5, 8, 13, 21, 34)], "k string, v bigint")
     got = {r.k: r.n for r in approx_distinct(big.unionByName(tiny), ["k"], "v", "n").collect()}
     assert got["tiny"] == 8
-    assert abs(got["big"] - 3 * EXACT_BELOW) <= 0.1 * 3 * EXACT_BELOW
+    assert abs(got["big"] - 30_000) <= 3_000
 
 
 def test_bucket_widths_do_not_change_results(spark, base):
@@ -242,7 +242,5 @@ def test_bucket_widths_do_not_change_results(spark, base):
         normalise(control.gate_posts(raw, lines, ["tags"], bucket_seconds=w).collect()) for w in (60, 3600, 86400)
     ]
     assert gates[0] == gates[1] == gates[2]
-    runs = [normalise(control.language_gate_intervals(lines, bucket_seconds=w).collect()) for w in (60, 3600, 86400)]
-    assert runs[0] == runs[1] == runs[2]
     late = [normalise(feed.posts_per_language_event_time(raw, seq_bucket=w)[1].collect()) for w in (7, 1000, 10**6)]
     assert late[0] == late[1] == late[2]

@@ -281,3 +281,13 @@ def test_column_masked_read_keeps_the_same_rows(spark, catalogue_files):
 def test_language_filter_renders_tweet_lines(spark, posts_feed):
     lines = sorted(r.line for r in feed.render_posts_in_language(feed.posts_in_language(posts_feed, "es")).collect())
     assert lines == ["Tweet [language=es, text=, tags=null]", "Tweet [language=es, text=dos, tags=null]"]
+
+
+def test_text_after_a_complete_object_makes_a_record_bad(spark):
+    from marquee.functions.posts import parse_feed
+
+    # Payloads made up for this test.
+    payloads = ['{"id":1}', '{"id":1} xyz', '{"id":1}{"id":2}', '{"id":1,"text":"a}{b"}', ' {"id":1} \n', '{"id":1},{"id":2}']
+    rows = [(i, None, p) for i, p in enumerate(payloads)]
+    parsed = parse_feed(spark.createDataFrame(rows, "seq bigint, arrived_at timestamp, payload string"), fields=("lang",))
+    assert [r.is_object for r in parsed.orderBy("seq").collect()] == [True, False, False, True, True, False]
