@@ -10,11 +10,12 @@ Work stays proportional to the number of documents however large a group of
 copies is:
 
 * equal sets collapse to one node before anything is compared;
-* in a band shared by few sets all pairs are candidates, in one shared by
-  many each set meets about ``LEADERS`` randomly elected ones, other ones in
-  every band;
-* crowded bands that still hold several components elect new leaders, until
-  an election joins no further components.
+* each set first meets only the first set of every band it lies in, which
+  joins nearly all copies;
+* then, where a band still holds several components, sets of different ones
+  meet: all of them in a band of few sets, in a crowded one each set and about
+  ``LEADERS`` randomly elected ones, other ones in every band. Crowded bands
+  elect anew until an election joins no further components.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,10 +38,10 @@ from marquee.llm.sketches import band_keys, sketch
 from marquee.llm.tables import read_table
 from marquee.operators.graph import connected_components, undirected
 
-BANDS, WIDTH = 24, 4  # sets of similarity 0.8 share no band once in 300,000 pairs
+BANDS, WIDTH = 38, 5  # sets of similarity 0.8 share no band once in 3 million pairs
 CROWDED = 24  # sets in a band beyond which leaders are elected
-LEADERS = 12
-MARGIN = 0.2  # five standard deviations of a similarity estimated from the sketches
+LEADERS = 3
+MARGIN = 0.12  # four standard deviations of a similarity estimated from the sketches
 
 
 def sketched(docs: DataFrame, size: int) -> DataFrame:
@@ -79,21 +80,29 @@ def sketched(docs: DataFrame, size: int) -> DataFrame:
     return land(docs.select("doc_id", "text").mapInArrow(run, schema), "sketches")
 
 
-def _candidates(places: DataFrame, election: int) -> DataFrame:
-    """Pairs ``a < b`` of nodes that share a band and may be linked.
+def _similar_size(n: str, m: str) -> Column:
+    """Sets whose sizes differ by more cannot reach a similarity of 0.8."""
+    return 100 * F.least(n, m) >= 80 * F.greatest(n, m)
 
-    ``places`` has ``band, node, n, crowd`` and, after the first election,
-    ``component``; pairs within a component are left out.
-    """
+
+def _stars(places: DataFrame) -> DataFrame:
+    """Pairs ``a < b``: each set with the first set of every band it lies in."""
+    return places.where((F.col("first") < F.col("node")) & _similar_size("first_n", "n")).select(
+        F.col("first").alias("a"), F.col("node").alias("b")
+    ).distinct()
+
+
+def _elected(places: DataFrame, election: int) -> DataFrame:
+    """Pairs ``a < b`` of sets that share a band but no component: all of them, or in crowded bands those with leaders."""
     draw = F.pmod(F.xxhash64("node", "band", F.lit(election)), F.lit(1 << 30)) / float(1 << 30)
     leads = (F.col("crowd") <= CROWDED) | (draw < F.lit(float(LEADERS)) / F.col("crowd"))
     leaders = places.where(leads).select("band", *[F.col(c).alias(f"lead_{c}") for c in ("node", "n", "component")])
-    similar_size = 100 * F.least("n", "lead_n") >= 80 * F.greatest("n", "lead_n")
-    # A pair of leaders meets twice; the first half of the condition keeps one of the two.
+    # Two leaders meet twice; this keeps one of the two pairs.
     once = (F.col("lead_node") < F.col("node")) | (~leads & (F.col("lead_node") > F.col("node")))
+    apart = F.col("component") != F.col("lead_component")
     return (
         places.join(leaders, "band")
-        .where(once & similar_size & (F.col("component") != F.col("lead_component")))
+        .where(once & apart & _similar_size("n", "lead_n"))
         .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b"))
         .distinct()
     )
@@ -129,7 +138,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, size: int, percent: int) -> Da
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
+    """``doc_id, text_hash, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
     Sets of ``size``-word shingles are linked where their intersection is at
     least ``percent`` (80 or more) of their union. ``component_id`` is the smallest
@@ -149,36 +158,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         sketches.join(sets.select(F.col("node").alias("row_id")), "row_id", "left_semi")
         .select(F.explode("bands").alias("band"), F.col("row_id").alias("node"), F.col("n_shingles").alias("n"))
     )
-    crowds = bands.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    places = land(bands.join(crowds, "band"), "shared-bands")
+    crowds = bands.groupBy("band").agg(
+        F.count("*").alias("crowd"), F.min("node").alias("first"), F.min_by("n", "node").alias("first_n")
+    )
+    places = land(bands.join(crowds.where("crowd > 1"), "band"), "shared-bands")
 
-    current, links, election = places.withColumn("component", F.col("node")), None, 0
+    links, election = _links(_stars(places), sketches, size, percent), 0
     while True:
-        found = _links(_candidates(current, election), sketches, size, percent)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
         edges = undirected(links, "a", "b")
         components = connected_components(edges.select(F.col("src").alias("node")), edges)
+        open_bands = places if election == 0 else places.where(F.col("crowd") > CROWDED)
+        joined = open_bands.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         election += 1
-        joined = places.where(F.col("crowd") > CROWDED).join(components, "node", "left")
-        current = joined.withColumn("component", F.coalesce("component", "node"))
-        mixed = current.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        current = land(current.join(mixed.select("band"), "band", "left_semi"), "mixed-bands")
-
-    if links is None:
-        groups = sets.select("set_hash", F.col("smallest").alias("component_id"))
-    else:
-        member = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        smallest = member.groupBy("component").agg(F.min("smallest").alias("component_id"))
-        groups = member.join(smallest, "component").select("set_hash", "component_id")
-    labelled = sketches.select("doc_id", "n_shingles", "set_hash").join(groups, "set_hash", "left")
+        apart = joined.join(mixed.where("low < high").select("band"), "band", "left_semi")
+        found = _links(_elected(apart, election), sketches, size, percent)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+
+    member = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = member.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    groups = member.join(smallest, "component").select("set_hash", "component_id")
+    labelled = sketches.select("doc_id", F.xxhash64("text").alias("text_hash"), "n_shingles", "set_hash").join(groups, "set_hash", "left")
     component = F.coalesce("component_id", "doc_id")
-    return labelled.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
-    )
+    kept = F.col("doc_id").eqNullSafe(component)
+    return labelled.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate landed documents, by four-word shingles."""
-    return near_duplicates(read_table(spark, base_dir, "documents"), size=4)
+    return near_duplicates(read_table(spark, base_dir, "documents"), size=4).drop("text_hash")
