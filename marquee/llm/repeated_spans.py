@@ -39,7 +39,7 @@ from marquee.llm.tables import read_table
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM  # an anchor lies up to this many bytes into a string
 AROUND = REACH + LENGTH  # bytes of all strings that hold an anchor
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 SHARD_BYTES = 16 << 20  # text per shard of the index
 LAST = np.iinfo(np.int64).max
 _GAP = b"\xff" * AROUND  # between texts; this byte occurs in no UTF-8 text
@@ -88,10 +88,10 @@ class Block:
         return at, keys[at], mixed(around)
 
     def removed(self, covered: np.ndarray) -> list[np.ndarray]:
-        """For each text the (start, end) of its removed runs; ``covered`` holds the starts of repeated strings."""
+        """For each text the (start, end) of its removed runs; ``covered`` holds the distinct starts of repeated strings."""
         change = np.zeros(len(self.data) + 1, np.int32)
-        np.add.at(change, covered, 1)
-        np.add.at(change, covered + LENGTH, -1)
+        change[covered] += 1
+        change[covered + LENGTH] -= 1
         edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
         runs = edges.reshape(-1, 2)
         cuts = np.searchsorted(runs[:, 0], self.starts)
@@ -131,10 +131,10 @@ class Family:
 
 def smallest_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in order, each with its smallest id."""
-    known, inverse = np.unique(hashes, return_inverse=True)
-    least = np.full(len(known), LAST)
-    np.minimum.at(least, inverse, ids)
-    return known, least
+    order = np.argsort(hashes, kind="stable")  # linear where sorted arrays follow one another
+    hashes = hashes[order]
+    new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
+    return hashes[new], np.minimum.reduceat(ids[order], new) if len(new) else ids[:0]
 
 
 class Findings:
@@ -172,14 +172,15 @@ class Findings:
         if masks:
             mask[np.fromiter(masks.keys(), np.int64)] = np.fromiter(masks.values(), np.uint64)
         mask = np.where(everywhere, np.uint64(LAST), mask[self.inverse])
-        ends = self.texts.starts + self.texts.sizes - LENGTH
-        owner = np.searchsorted(self.texts.starts, self.at, "right") - 1
-        starts = []
+        some = np.flatnonzero(mask)
+        anchor, mask = self.at[some], mask[some]
+        owner = np.searchsorted(self.texts.starts, anchor, "right") - 1
+        low, high = self.texts.starts[owner], (self.texts.starts + self.texts.sizes - LENGTH)[owner]
+        repeated = np.zeros(len(self.texts.data), bool)
         for k in range(REACH + 1):
-            at = self.at - REACH + k
-            fits = ((mask >> np.uint64(k)) & np.uint64(1)).astype(bool) & (at >= self.texts.starts[owner]) & (at <= ends[owner])
-            starts.append(at[fits])
-        return np.unique(np.concatenate(starts))
+            at = anchor - REACH + k
+            repeated[at[((mask >> np.uint64(k)) & np.uint64(1)).astype(bool) & (at >= low) & (at <= high)]] = True
+        return np.flatnonzero(repeated)
 
 
 def edge_masks(around: np.ndarray, ids: np.ndarray) -> np.ndarray:
