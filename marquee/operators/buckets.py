@@ -71,26 +71,3 @@ def sessions(
     return numbered.groupBy(*keys, "_sid").agg(
         F.min("_first").alias("start"), F.max("_last").alias("last"), F.sum("_n").alias("n")
     ).drop("_sid")
-
-
-def next_after(df: DataFrame, keys: Sequence[str], ts: str, out: str, width_seconds: int) -> DataFrame:
-    """Add ``out``: the next greater ``ts`` of the same key (null for the last).
-
-    ``ts`` must be unique per key. Within a bucket of ``width_seconds`` the
-    next stamp is a ``lead``; the last stamp of a bucket takes the first
-    stamp of the key's next non-empty bucket from a per-bucket summary.
-    """
-    b = df.withColumn("_b", bucket_of(micros(ts), width_seconds * 1_000_000))
-    local = b.withColumn("_next", F.lead(ts).over(Window.partitionBy(*keys, "_b").orderBy(ts)))
-    firsts = b.groupBy(*keys, "_b").agg(F.min(ts).alias("_first"))
-    after = firsts.select(*keys, "_b", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_after"))
-    joined = local.join(after, [*keys, "_b"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_next"), F.col("_after"))).drop("_b", "_next", "_after")
-
-
-def covered_buckets(start: Column, end: Column, last: Column, width_seconds: int) -> Column:
-    """Buckets a ``[start, end)`` interval touches; an open end runs to the bucket of ``last``."""
-    w = width_seconds * 1_000_000
-    first_b = bucket_of(micros(start), w)
-    end_b = F.coalesce(bucket_of(micros(end) - F.lit(1), w), bucket_of(micros(last), w))
-    return F.sequence(first_b, F.greatest(first_b, end_b))

@@ -15,7 +15,7 @@ from marquee.functions.arrays import ordered_pairs
 from marquee.functions.genres import first_genre, genre_set, genre_tokens, is_valid_catalogue_row, valid_catalogue
 from marquee.functions.render import render_movie
 from marquee.schemas import MOVIES
-from marquee.sources.csv import read_csv_lenient
+from marquee.sources.csv import read_csv_lines
 from marquee.operators.relational import filter_contains
 from marquee.sources.sinks import write_table, write_text_lines
 from marquee.sources.tables import read_movies
@@ -41,16 +41,16 @@ def land_catalogue(movies: DataFrame, table_path: str, quarantine_path: str) ->
 
 
 def ingest_catalogue_csv(spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str) -> None:
-    """Land catalogue CSV files: valid rows as a table, rejected lines as another.
+    """Land catalogue CSV files: valid rows as a table, all other lines as another.
 
-    The lenient scan (header, ``"`` quoting, fixed schema) rejects lines with
-    a missing or unparseable id or the wrong number of fields; an empty
-    genres field stays ``''``. Rows are kept as they are, repeats included.
+    Lines with a missing or unparseable id, the wrong number of fields or no
+    title go to the quarantine as they are. A title that is an empty quoted
+    string and an empty genres field stay ``''``. Repeats are kept.
     """
-    accepted, rejected = read_csv_lenient(spark, csv_path, MOVIES)
-    rows = accepted.withColumn("genres", F.coalesce(F.col("genres"), F.lit("")))
-    write_table(catalogue_ingest(rows), table_path)
-    write_table(rejected, quarantine_path)
+    lines = read_csv_lines(spark, csv_path, MOVIES).withColumn("genres", F.coalesce(F.col("genres"), F.lit("")))
+    valid = F.col("accepted") & is_valid_catalogue_row()
+    write_table(lines.where(valid).select("movie_id", "title", "genres"), table_path)
+    write_table(lines.where(~valid).select("line"), quarantine_path)
 
 
 def movie_genre_sets(movies: DataFrame) -> DataFrame:
@@ -68,6 +68,11 @@ def rendered_movies(movies: DataFrame) -> DataFrame:
     return valid_catalogue(movies).select(render_movie(F.col("title"), genre_set("genres")).alias("line"))
 
 
+def write_rendered_movies(movies: DataFrame, path: str) -> None:
+    """Write every valid row's display line into a folder of text part files."""
+    write_text_lines(rendered_movies(movies), path)
+
+
 def movies_in_genre(movies: DataFrame, genre: str = DEFAULT_GENRE) -> DataFrame:
     """Valid rows whose genre tokens include ``genre`` exactly: ``title, genres``.
 

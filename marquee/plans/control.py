@@ -7,26 +7,26 @@ included) is open at the post's arrival. Events are ordered by arrival time,
 commands before posts at equal times, then by ``seq``, then by the command's
 position in its line. Opening a language never replays earlier posts.
 
-In batch the gate is an interval join: the command log becomes the time
-intervals during which each language is open, and every post looks up the
-interval of its language that contains its arrival. The streaming gate keeps one flag per language in
-state (``marquee.streaming.gate``).
+In batch the gate is one ordered scan of posts and commands together, cut into
+time buckets. The streaming gate keeps one flag per language in state
+(``marquee.streaming.gate``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.controls import command_items, parse_commands
 from marquee.functions.posts import posts, tag_occurrences
-from marquee.operators.buckets import bucket_of, covered_buckets, micros, next_after
+from marquee.operators.buckets import bucket_of, micros
 from marquee.operators.windows import windowed_counts, with_window_end
 from marquee.sources.tables import read_control_lines, read_post_feed
 
-# Width of the time buckets that cut command intervals for the gate join
-# and the command scans: one hour.
+# Width of the time buckets that cut the gate's scan: one hour.
 DEFAULT_BUCKET_SECONDS = 3600
+# Parts into which the posts of a language and bucket are dealt.
+GATE_PARTS = 8
 
 
 def parse_controls(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -74,18 +74,17 @@ def language_gate_intervals(lines: DataFrame) -> DataFrame:
     return runs.select("lang", F.col("arrived_at").alias("open_from"), "open_to")
 
 
-def open_intervals(cmds: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """``lang, open_from, open_to``: the stretches of time a language is open.
+def bucket_openings(cmds: DataFrame, last_bucket: Column) -> DataFrame:
+    """``lang, _b``: the time buckets at whose start a language is open.
 
-    All commands of a language at one stamp collapse to the last of them
-    (by seq and position); the state then holds from that stamp until the
-    language's next command stamp (``open_to`` null when none follows).
+    ``cmds`` carries each command's bucket as ``_b``. The last command of a
+    bucket holds until the language's next bucket with a command, or until
+    ``last_bucket``.
     """
-    per_stamp = cmds.groupBy("lang", "arrived_at").agg(
-        F.max_by("enabled", F.struct("seq", "pos")).alias("enabled")
-    )
-    spans = next_after(per_stamp, ["lang"], "arrived_at", "open_to", bucket_seconds)
-    return spans.where("enabled").select("lang", F.col("arrived_at").alias("open_from"), "open_to")
+    closing = cmds.groupBy("lang", "_b").agg(F.max_by("enabled", F.struct("arrived_at", "seq", "pos")).alias("enabled"))
+    until = F.lead("_b").over(Window.partitionBy("lang").orderBy("_b"))
+    held = closing.withColumn("_until", F.coalesce(until, last_bucket)).where(F.col("enabled") & (F.col("_b") < F.col("_until")))
+    return held.select("lang", F.explode(F.sequence(F.col("_b") + 1, F.col("_until"))).alias("_b"))
 
 
 def gate_posts(
@@ -93,37 +92,35 @@ def gate_posts(
     lines: DataFrame,
     post_cols: list[str] | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    strict: bool = False,
 ) -> DataFrame:
     """Every post with ``passed``: whether its language is open at its arrival.
 
-    Keeps ``seq, arrived_at, lang`` and ``post_cols`` of the post. The open
-    intervals of each language (few, from the command log) are cut into
-    time buckets, and posts find their interval with an equi-join on
-    ``(lang, bucket)`` plus the range condition. Posts are never sorted; a
-    language that dominates the feed makes a skewed join partition, which
-    adaptive execution splits (the interval side of a bucket is a few rows).
-    A language's open intervals do not overlap, so a post matches at most
-    one.
+    Keeps ``seq, arrived_at, lang`` and ``post_cols`` of the post. Posts and
+    commands are scanned together in order, each post taking the flag of the
+    command before it. The scan is cut by language, time bucket and a hash of
+    the post, so no language or hour is one task's work; every part gets the
+    bucket's commands and the flag the bucket starts with. Posts without a
+    stamp do not pass. With ``strict`` a malformed command fails the job.
     """
     post_cols = post_cols or []
+    bucket = bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000)
     p = posts(feed, fields=("lang", *post_cols)).select("seq", "arrived_at", "lang", *post_cols)
-    spans = open_intervals(parse_commands(lines), bucket_seconds)
-    last_post = feed.select(F.max("arrived_at")).scalar()
-    cut = spans.select(
-        F.col("lang").alias("_lang"),
-        "open_from",
-        "open_to",
-        F.explode(covered_buckets(F.col("open_from"), F.col("open_to"), last_post, bucket_seconds)).alias("_ib"),
+    p = p.withColumns(
+        {"_b": bucket, "_part": F.pmod(F.xxhash64("seq"), F.lit(GATE_PARTS)).cast("int"), "_is_post": F.lit(True)}
     )
-    keyed = p.withColumn("_b", bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000))
-    inside = (
-        (keyed["lang"] == cut["_lang"])
-        & (keyed["_b"] == cut["_ib"])
-        & (cut["open_from"] <= keyed["arrived_at"])
-        & (cut["open_to"].isNull() | (keyed["arrived_at"] < cut["open_to"]))
+    cmds = parse_commands(lines, strict).where("arrived_at is not null").withColumn("_b", bucket)
+    last_bucket = bucket_of(F.unix_micros(feed.select(F.max("arrived_at")).scalar()), bucket_seconds * 1_000_000)
+    openings = bucket_openings(cmds, last_bucket).withColumn("enabled", F.lit(True))
+    flags = cmds.select("seq", "arrived_at", "lang", "_b", "pos", "enabled").unionByName(openings, allowMissingColumns=True)
+    flags = flags.withColumns(
+        {"_part": F.explode(F.sequence(F.lit(0), F.lit(GATE_PARTS - 1))), "_is_post": F.lit(False)}
     )
-    joined = keyed.join(cut, inside, "left")
-    return joined.select("seq", "arrived_at", "lang", *post_cols, F.col("_lang").isNotNull().alias("passed"))
+    # Openings have no stamp and sort first; false sorts before true, so commands precede posts of the same stamp.
+    in_order = Window.partitionBy("lang", "_b", "_part").orderBy("arrived_at", "_is_post", "seq", "pos")
+    flag = F.last("enabled", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    scanned = p.unionByName(flags, allowMissingColumns=True).withColumn("passed", F.coalesce(flag, F.lit(False)))
+    return scanned.where("_is_post").select("seq", "arrived_at", "lang", *post_cols, "passed")
 
 
 def gate_decisions(feed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -131,9 +128,9 @@ def gate_decisions(feed: DataFrame, lines: DataFrame) -> DataFrame:
     return gate_posts(feed, lines).select("seq", "lang", "passed")
 
 
-def controlled_hashtags(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hashtag occurrences of posts that pass the gate: ``lang, tag``."""
-    passed = gate_posts(feed, lines, ["tags"]).where("passed")
+def controlled_hashtags(feed: DataFrame, lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Hashtag occurrences of posts that pass the gate: ``lang, tag``; ``strict`` as in :func:`gate_posts`."""
+    passed = gate_posts(feed, lines, ["tags"], strict=strict).where("passed")
     return tag_occurrences(passed, "lang").select("lang", "tag")
 
 

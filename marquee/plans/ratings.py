@@ -250,13 +250,13 @@ def rating_batch_merge(ratings: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> Data
 
 
 def write_current_ratings(ratings: DataFrame, path: str) -> None:
-    """Write the current ratings of ``ratings`` as version 1 of a versioned table at ``path``.
+    """Write the current ratings of ``ratings`` as the newest version of the table at ``path``.
 
     Every merge adds a version (see ``marquee.sources.sinks``); readers take
     the highest. Rows are clustered by user and movie within each file.
     """
     cur = current_ratings(ratings).repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-    write_version(cur, path, 1)
+    write_version(cur, path, (latest_version(ratings.sparkSession, path) or 0) + 1)
 
 
 def read_current_ratings(spark: SparkSession, path: str) -> DataFrame:

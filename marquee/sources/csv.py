@@ -26,74 +26,76 @@ def parse_csv_lines(
     schema: T.StructType,
     line_col: str = "value",
     quote: str = '"',
+    key_required: bool = True,
 ) -> DataFrame:
-    """Parse CSV text lines into ``schema`` plus an ``accepted`` flag.
+    """Parse CSV text lines into ``schema`` plus an ``accepted`` flag and the ``line``.
 
     A line is accepted when it has exactly as many fields as the schema and
-    every field either casts to its type or is empty. The key (first) field
-    must be present and parse. Empty fields become null, except empty strings
-    inside quotes, which stay ``""``.
+    every field either casts to its type or is empty. With ``key_required``
+    the first field must be present. Empty fields become null, except empty
+    strings inside quotes, which stay ``""``.
     """
-    raw_schema = _as_strings(schema)
-    n = len(schema.fields)
+    raw_schema = _as_strings(schema).add(_CORRUPT, T.StringType())
     opts = {
         "quote": quote,
         "escape": quote,
         "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _CORRUPT,
+        "nullValue": "\u0000",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
     parsed = F.from_csv(F.col(line_col), raw_schema.simpleString(), opts)
-    # Field count: split on commas outside quotes, by counting the separators
-    # that are followed by an even number of quote characters.
-    sep_outside_quotes = rf",(?=(?:[^{quote}]*{quote}[^{quote}]*{quote})*[^{quote}]*$)"
-    n_fields = F.size(F.split(F.col(line_col), sep_outside_quotes))
     cols: list[Column] = []
-    ok: Column = n_fields == F.lit(n)
+    ok: Column = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     for i, field in enumerate(schema.fields):
         raw = parsed.getField(field.name)
         if isinstance(field.dataType, T.StringType):
             typed = raw
         else:
             typed = raw.try_cast(field.dataType)
-            ok = ok & (raw.isNull() | typed.isNotNull())
-        if i == 0:
+            ok = ok & (raw.isNull() | (raw == "") | typed.isNotNull())
+        if i == 0 and key_required:
             ok = ok & typed.isNotNull()
         cols.append(typed.alias(field.name))
     return lines.select(*cols, ok.alias("accepted"), F.col(line_col).alias("line"))
 
 
-def read_csv_lenient(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files leniently: ``(accepted rows, rejected lines)``.
+def read_csv_lines(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, key_required: bool = True
+) -> DataFrame:
+    """Every line of the CSV files at ``path``, parsed as by :func:`parse_csv_lines`.
 
     With ``header`` the header line (the first line read, and every line
     equal to it, as each file of a folder starts with it) is dropped;
-    otherwise it fails the key parse and lands with the rejected lines.
+    otherwise it fails the key parse and is not accepted.
     """
     lines = spark.read.text(path)
-    parsed = parse_csv_lines(lines, schema)
+    parsed = parse_csv_lines(lines, schema, key_required=key_required)
     if header:
         first = lines.first()
         if first is not None:
             parsed = parsed.where(F.col("line") != F.lit(first[0]))
+    return parsed
+
+
+def read_csv_lenient(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files leniently: ``(accepted rows, rejected lines)``."""
+    parsed = read_csv_lines(spark, path, schema, header)
     names = [f.name for f in schema.fields]
-    accepted = parsed.where("accepted").select(*names)
-    rejected = parsed.where(~F.col("accepted")).select("line")
-    return accepted, rejected
+    return parsed.where("accepted").select(*names), parsed.where(~F.col("accepted")).select("line")
 
 
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed CSV scan without leniency: a malformed line fails the job."""
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("mode", "FAILFAST")
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
+    """Typed CSV scan without leniency: a malformed line fails the job, whichever columns are read.
+
+    Blank lines are skipped.
+    """
+    parsed = read_csv_lines(spark, path, schema, key_required=False).where(F.trim("line") != "")
+    malformed = F.raise_error(F.concat(F.lit("malformed CSV line: "), F.col("line"))).cast("boolean")
+    return parsed.where(F.when(F.col("accepted"), F.lit(True)).otherwise(malformed)).select(*schema.names)
 
 
 def read_csv_columns(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -24,35 +26,29 @@ def collect_result(df: DataFrame) -> list[Row]:
     return df.collect()
 
 
-# Versioned Parquet tables: each write adds a ``version=N`` partition and
-# readers take the highest one, so an update never rewrites the folder it is
-# reading from and earlier versions stay readable.
-
-VERSION = "version"
-
+# Versioned Parquet tables: each write adds a ``version=N`` folder and readers
+# take the highest one, so an update never rewrites the folder it is reading
+# from and earlier versions stay readable. A version without rows still has a
+# file that carries its columns.
 
-def latest_version(spark, path: str) -> int | None:
-    """Highest version of the table at ``path`` (read from partition values only)."""
-    from pyspark.sql import functions as F
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest version of the table at ``path``; None where there is none."""
     try:
-        return spark.read.parquet(path).select(F.max(VERSION)).first()[0]
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+    return max((int(v) for f in files for v in re.findall(r"/version=(\d+)/", f)), default=None)
 
 
-def read_version(spark, path: str, version: int | None = None) -> DataFrame:
-    """One version of the table at ``path``, the latest by default (partition-pruned)."""
-    from pyspark.sql import functions as F
-
+def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """One version of the table at ``path``, the latest by default."""
     v = latest_version(spark, path) if version is None else version
-    return spark.read.parquet(path).where(F.col(VERSION) == F.lit(v)).drop(VERSION)
+    return spark.read.parquet(f"{path}/version={v}")
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Add ``df`` as version ``version`` of the table at ``path``."""
-    from pyspark.sql import functions as F
-
-    df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
+    """Write ``df`` as version ``version`` of the table at ``path``; a repeated write replaces the version."""
+    df.write.mode("overwrite").parquet(f"{path}/version={version}")

@@ -5,9 +5,11 @@ greatest creation time of the posts delivered before it. The first query
 applies that rule per micro-batch: within the batch the running maximum over
 seq comes from the bucketed scan of ``marquee.operators.buckets``, and the
 maximum of all earlier batches (the high-water mark) is carried from batch to
-batch in a one-row table per batch id. On-time posts go to a staging table,
-late posts to a side table; both are written per batch id with overwrite, so
-a replayed batch replaces its own output.
+batch in a one-row table per batch id. Late posts go to a side table, written
+per batch id with overwrite, so a replayed batch replaces its own output.
+On-time posts are appended to a staging table with their batch id and a number
+that tells copies of a record apart; the second query drops what a replayed
+batch repeats.
 
 The second query counts the staged posts per minute of creation time with a
 watermark ``delay`` behind the newest creation time. An on-time post is at
@@ -23,8 +25,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,20 +43,15 @@ STAGED = T.StructType(
         T.StructField("arrived_at", T.TimestampType()),
         T.StructField("lang", T.StringType()),
         T.StructField("created_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("copy", T.IntegerType()),
     ]
 )
 
 
 def _high_water(spark: SparkSession, state_path: str, batch_id: int):
     """Greatest creation time (ms) of all batches before ``batch_id``; None before the first."""
-    try:
-        states = spark.read.parquet(state_path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    row = states.where(F.col("batch") < F.lit(batch_id)).orderBy(F.col("batch").desc()).select("high").first()
-    return None if row is None else row["high"]
+    return spark.read.parquet(f"{state_path}/batch={batch_id - 1}").first()["high"] if batch_id else None
 
 
 def split_late_posts(
@@ -75,6 +71,13 @@ def split_late_posts(
     p = p.select("seq", "arrived_at", "lang", "created_ms")
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            route_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def route_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = _high_water(spark, state_path, batch_id)
         per_seq = batch.groupBy("seq").agg(F.max("created_ms").alias("_created"))
@@ -85,7 +88,9 @@ def split_late_posts(
             "is_late", F.coalesce(F.col("created_ms") < before - F.lit(late_seconds * 1000), F.lit(False))
         ).withColumn("created_at", F.timestamp_millis("created_ms"))
         rows = flagged.select("seq", "arrived_at", "lang", "created_at", "is_late")
-        rows.where(~F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(
+        copies = Window.partitionBy("seq", "created_at").orderBy("arrived_at", "lang")
+        staged = rows.where(~F.col("is_late")).drop("is_late").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        staged.withColumn("copy", F.row_number().over(copies)).write.mode("append").parquet(
             os.path.join(staging_path, f"batch={batch_id}")
         )
         rows.where("is_late").drop("is_late").write.mode("overwrite").parquet(
@@ -94,7 +99,7 @@ def split_late_posts(
         high = batch.select(F.max("created_ms")).first()[0]
         if prev is not None:
             high = prev if high is None else max(high, prev)
-        spark.createDataFrame([(batch_id, high)], "batch bigint, high bigint").write.mode("overwrite").parquet(
+        spark.createDataFrame([(high,)], "high bigint").write.mode("overwrite").parquet(
             os.path.join(state_path, f"batch={batch_id}")
         )
 
@@ -109,5 +114,6 @@ def staged_counts_stream(spark: SparkSession, staging_path: str, delay: str = "1
     staged = (
         spark.readStream.schema(STAGED).option("recursiveFileLookup", "true").parquet(staging_path)
     ).withWatermark("created_at", delay)
-    counts = windowed_counts(staged, "created_at", "1 minute", ["lang"])
+    once = staged.dropDuplicates(["batch_id", "seq", "copy", "created_at"])
+    counts = windowed_counts(once, "created_at", "1 minute", ["lang"])
     return with_window_end(counts).select("window_end", "lang", "n")

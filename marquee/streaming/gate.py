@@ -9,9 +9,8 @@ micro-batches arrival order decides. The flag is checkpointed, so a restarted
 query resumes with the flags it had.
 
 A popular language would put all its posts of a micro-batch into one task,
-so posts are spread at random over ``salts`` groups per language (by
-default as many as the session's shuffle partitions; random so that even
-many redelivered copies of one post spread), and every command is copied to
+so posts are spread at random over ``salts`` groups per language (random so
+that even many redelivered copies of one post spread), and every command is copied to
 each of its language's salts: every salt then holds the same flag. A post
 never changes a flag, so which salt it lands in does not change its result.
 Commands are few, so the copies cost little.
@@ -60,11 +59,12 @@ def _gate_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     yield out
 
 
-def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int = SALTS) -> DataFrame:
+def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int = SALTS, strict: bool = False) -> DataFrame:
     """Every post of the feed stream with ``passed``; appended once per post.
 
     The flags are kept per language and salt, so ``salts`` belongs to the
-    checkpoint: restart a query with the number it began with.
+    checkpoint: restart a query with the number it began with. With ``strict``
+    a malformed command fails the query.
     """
     p = posts(feed_stream, fields=("lang", "tags")).select(
         "seq",
@@ -76,7 +76,7 @@ def gate_stream(feed_stream: DataFrame, control_stream: DataFrame, salts: int =
         "tags",
         F.floor(F.rand() * F.lit(salts)).cast("int").alias("salt"),
     )
-    c = parse_commands(control_stream).select(
+    c = parse_commands(control_stream, strict).select(
         "seq",
         "arrived_at",
         "lang",

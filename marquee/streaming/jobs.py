@@ -108,11 +108,16 @@ def top_k_hashtags_stream(
 
 
 def hashtag_bursts_stream(feed_stream: DataFrame, gap: str = "10 minutes", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Hashtag bursts as a stream: session windows per tag, each emitted once it ends."""
+    """Hashtag bursts as a stream: session windows per tag, each emitted once it ends.
+
+    A session window also joins stamps exactly its gap apart, which are two
+    bursts; its gap is therefore a microsecond shorter, and the end gets it back.
+    """
     from marquee.functions.posts import posts, tag_occurrences
 
     occ = tag_occurrences(posts(with_arrival_watermark(feed_stream, delay), fields=("tags",)), "arrived_at")
-    sessions = occ.groupBy("tag", F.session_window("arrived_at", gap).alias("s")).agg(
+    sessions = occ.groupBy("tag", F.session_window("arrived_at", f"{gap} -1 microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    return sessions.select("tag", F.col("s.start").alias("burst_start"), F.col("s.end").alias("burst_end"), "n")
+    end = F.col("s.end") + F.expr("INTERVAL '0.000001' SECOND")
+    return sessions.select("tag", F.col("s.start").alias("burst_start"), end.alias("burst_end"), "n")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.posts import posts, tag_occurrences
 from marquee.operators.asof import carry_forward, running_max_before as sliced_running_max
-from marquee.operators.buckets import next_after, running_max_before, sessions
+from marquee.operators.buckets import running_max_before, sessions
 from marquee.plans import feed, models, ratings
 from marquee.sources.tables import read_movies, read_post_feed, read_ratings
 
@@ -161,7 +161,7 @@ def test_scans_match_sequential_versions(spark):
             best = m if best is None else max(best, m)
 
 
-def test_sessions_and_next_after_on_bucket_borders(spark):
+def test_sessions_on_bucket_borders(spark):
     import datetime as dt
 
     t0 = dt.datetime(2024, 1, 1)
@@ -170,9 +170,6 @@ def test_sessions_and_next_after_on_bucket_borders(spark):
     got = sorted((r.start, r.last, r.n) for r in sessions(df, ["k"], "ts", 10).collect())
     at = lambda s: t0 + dt.timedelta(seconds=s)
     assert got == [(at(0), at(10), 4), (at(25), at(34.9), 2), (at(60), at(61), 2)]
-    nxt = {r.ts: r.nx for r in next_after(df, ["k"], "ts", "nx", 10).collect()}
-    for a, b in zip(stamps, stamps[1:] + [None]):
-        assert nxt[at(a)] == (at(b) if b is not None else None)
 
 
 def test_bias_model_matches_pandas(spark, data_root):

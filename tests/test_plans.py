@@ -68,14 +68,11 @@ def test_each_feed_scan_parses_json_once(tables):
         assert text.count("from_json") == text.count("Scan parquet"), job.__name__
 
 
-def test_gate_orders_only_commands(tables):
-    """Every window operator of the gate belongs to the command side; posts are only joined."""
-    from marquee.functions.controls import parse_commands
-
+def test_gate_is_a_scan_without_joins(tables):
+    """Posts meet commands in one ordered scan, so no post is compared with every open interval."""
     _, _, posts, lines = tables
     gate_plan = plan(control.gate_decisions(posts, lines))
-    command_plan = plan(control.open_intervals(parse_commands(lines)))
-    assert gate_plan.count("Window ") == command_plan.count("Window ") > 0
+    assert "Join" not in gate_plan and "Window " in gate_plan
     assert "rangepartitioning" not in gate_plan.lower()
 
 

@@ -120,7 +120,11 @@ def test_gate_stream_equals_batch_across_restart(spark, scratch_dir, data_root):
     run()
     write_chunk(p2, psrc, "part-2")
     write_chunk(c2, csrc, "part-2")
-    run()
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
     streamed = spark.read.parquet(out).select("seq", "lang", "passed")
     batch = control.gate_decisions(posts_table, lines)
     assert normalise(streamed.collect()) == normalise(batch.collect())
@@ -211,3 +215,41 @@ def test_feed_stream_reads_json_lines(spark, scratch_dir, feed_table):
     jobs.start_append(jobs.posts_in_language_stream(stream), out, ckpt, available_now=True).awaitTermination()
     batch = feed.posts_in_language(feed_table)
     assert normalise(spark.read.parquet(out).collect()) == normalise(batch.collect())
+
+
+def test_burst_stream_splits_stamps_exactly_one_gap_apart(spark, scratch_dir):
+    # Three posts made up for the test: the second follows at once, the third one gap later.
+    payload = '{"id":1,"entities":{"hashtags":[{"text":"a"}]}}'
+    stamps = ["2024-01-01 00:00:00", "2024-01-01 00:01:00", "2024-01-01 00:11:00"]
+    made = spark.createDataFrame([(i, s, payload) for i, s in enumerate(stamps)], "seq bigint, arrived_at string, payload string")
+    made = made.withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    streamed = _replay(spark, scratch_dir, made, jobs.hashtag_bursts_stream)
+    batch = feed.hashtag_bursts(made)
+    assert normalise(streamed.select(*batch.columns).collect()) == normalise(batch.collect())
+    assert sorted(r.n for r in streamed.collect()) == [1, 2]
+
+
+def test_staged_posts_of_a_replayed_batch_count_once(spark, scratch_dir):
+    from marquee.streaming import event_time
+
+    staging, out, ckpt = (os.path.join(scratch_dir, x) for x in ("staging", "out", "ckpt"))
+    row = "timestamp'2024-01-01 00:00:05' arrived_at, 'en' lang, {} created_at, {}L batch_id, {} copy"
+    stamp, later = "timestamp'2024-01-01 00:00:00'", "timestamp'2024-01-02 00:00:00'"
+
+    def stage(seq, created, batch, copy):
+        made = spark.sql(f"select {seq}L seq, " + row.format(created, batch, copy))
+        made.write.mode("append").parquet(f"{staging}/batch={batch}")
+
+    def run():
+        counts = event_time.staged_counts_stream(spark, staging)
+        jobs.start_append(counts, out, ckpt, available_now=True).awaitTermination()
+
+    stage(1, stamp, 0, 1)
+    stage(1, stamp, 0, 2)  # a second copy in the feed counts
+    run()
+    stage(1, stamp, 0, 1)  # the batch again
+    stage(1, stamp, 0, 2)
+    run()
+    stage(2, later, 1, 1)
+    run()
+    assert [(r.lang, r.n) for r in spark.read.parquet(out).collect()] == [("en", 2)]

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import catalogue, feed, ratings
+from marquee.schemas import RATINGS
+from marquee.sources.csv import read_csv_strict
 from marquee.sources.tables import read_movies, read_post_feed, read_ratings
 from tests.compare import normalise
 
@@ -121,3 +123,47 @@ def test_jobs_over_landed_posts_equal_jobs_over_raw_feed(spark, data_root, scrat
     if isinstance(a, tuple):
         a, b = a[0], b[0]
     assert normalise(b.collect()) == normalise(a.collect())
+
+
+def _lines(spark, path, *lines):
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    return path
+
+
+def test_every_catalogue_line_lands_once(spark, scratch_dir):
+    bad = ["8,,Drama", "x,Title,War", "9,Title", "9,Title,War,More", ",Title,War"]
+    good = ['10,"",War', '11,"A, ""B""",', "12,C,Drama|War"]
+    csv = _lines(spark, os.path.join(scratch_dir, "csv"), "movieId,title,genres", *bad, *good)
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    catalogue.ingest_catalogue_csv(spark, csv, table, quarantine)
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert rows == [(10, "", "War"), (11, 'A, "B"', ""), (12, "C", "Drama|War")]
+    assert sorted(r.line for r in spark.read.parquet(quarantine).collect()) == sorted(bad)
+
+
+@pytest.mark.parametrize("line", ["1,2,oops,0", "1,2,3.0", "1,2,3.0,4,5"])
+def test_a_malformed_rating_fails_every_read(spark, scratch_dir, line):
+    csv = _lines(spark, os.path.join(scratch_dir, "csv"), "userId,movieId,rating,timestamp", "1,2,3.5,10", line)
+    rows = read_csv_strict(spark, csv, RATINGS)
+    for read in (rows.count, rows.select("movie_id").collect, rows.select("rating").collect):
+        with pytest.raises(Exception, match="malformed CSV line"):
+            read()
+
+
+def test_writing_current_ratings_twice_and_merging_into_none(spark, data_root, scratch_dir):
+    r = read_ratings(spark, os.path.join(data_root, "odd"))
+    want = normalise(ratings.current_ratings(r).collect())
+    twice, empty = os.path.join(scratch_dir, "twice"), os.path.join(scratch_dir, "empty")
+    ratings.write_current_ratings(r, twice)
+    ratings.write_current_ratings(r, twice)
+    assert normalise(ratings.read_current_ratings(spark, twice).collect()) == want
+    ratings.write_current_ratings(r.limit(0), empty)
+    assert ratings.merge_into_current_ratings(spark, empty, r) is True
+    assert normalise(ratings.read_current_ratings(spark, empty).collect()) == want
+
+
+def test_rendered_movies_as_text(spark, data_root, scratch_dir):
+    movies = read_movies(spark, os.path.join(data_root, "sf0.001"))
+    path = os.path.join(scratch_dir, "lines")
+    catalogue.write_rendered_movies(movies, path)
+    assert normalise(spark.read.text(path).collect()) == normalise(catalogue.rendered_movies(movies).collect())
