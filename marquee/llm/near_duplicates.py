@@ -15,7 +15,9 @@ copies is:
 * then, where a band still holds several components, sets of different ones
   meet: all of them in a band of few sets, in a crowded one each set and about
   ``LEADERS`` randomly elected ones, other ones in every band. Crowded bands
-  elect anew until an election joins no further components.
+  elect anew until an election joins no further components;
+* what is still apart in crowded bands, such as many texts on one template, is
+  searched exactly: two similar sets share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ BANDS, WIDTH = 38, 5  # sets of similarity 0.8 share no band once in 3 million p
 CROWDED = 24  # sets in a band beyond which leaders are elected
 LEADERS = 3
 MARGIN = 0.12  # four standard deviations of a similarity estimated from the sketches
+TALLIES = 1 << 20  # counters that tell rare shingles from frequent ones
 
 
 def sketched(docs: DataFrame, size: int) -> DataFrame:
@@ -108,14 +111,86 @@ def _elected(places: DataFrame, election: int) -> DataFrame:
     )
 
 
+def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different components, among them all whose sets are similar enough.
+
+    ``sets`` has ``node, component, text``. With the shingles of all sets in one
+    order, the first that two similar sets have in common stands near the start
+    of both: so many must follow it. Rare shingles come first in that order, so
+    few sets meet. The order needs no exact counts, only the same ones for all.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(TALLIES, np.int64)
+        for batch in batches:
+            for _, part in shingle_sets(batch.column(0).to_pylist(), size):
+                counts += np.bincount((np.concatenate(part) % np.uint64(TALLIES)).astype(np.int64), minlength=TALLIES)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"at": at, "n": counts[at]})
+
+    tallied = sets.select("text").mapInArrow(tally, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(TALLIES, np.int64)
+    counts[tallied["at"].to_numpy(np.int64)] = tallied["n"].to_numpy(np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, components = (batch.column(i).to_numpy() for i in (0, 1))
+            for first, part in shingle_sets(batch.column(2).to_pylist(), size):
+                own, sizes = slice(first, first + len(part)), np.array([len(s) for s in part], np.int64)
+                lengths = sizes - -(-percent * sizes // 100) + 1
+                # The smaller set of a pair has a larger share of itself in common, so fewer suffice.
+                short = sizes - -(-2 * percent * sizes // (100 + percent)) + 1
+                starts = []
+                for s, length in zip(part, lengths):
+                    order = np.lexsort((s, shared.value[(s % np.uint64(TALLIES)).astype(np.int64)]))
+                    starts.append(s[order[:length]])
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "shingle": np.concatenate(starts).view(np.int64),
+                        "node": np.repeat(nodes[own], lengths),
+                        "component": np.repeat(components[own], lengths),
+                        "n": np.repeat(sizes, lengths),
+                        "early": np.concatenate([np.arange(k) < m for k, m in zip(lengths, short)]),
+                    }
+                )
+
+    schema = "shingle bigint, node bigint, component bigint, n bigint, early boolean"
+    starts = land(sets.select("node", "component", "text").mapInArrow(rarest, schema), "rare-shingles")
+    # ``usual`` is mostly the component of most sets that have the shingle; these need not meet each other.
+    lists = starts.groupBy("shingle").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.max("early").alias("met"),
+        F.max_by("component", F.xxhash64("node")).alias("usual"),
+    )
+    places = starts.join(lists.where("low < high and met").select("shingle", "usual"), "shingle")
+    other = F.col("component") != F.col("usual")
+    smaller = places.where("early").select(
+        "shingle",
+        F.explode(F.when(other, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("other"),
+        *[F.col(c).alias(f"small_{c}") for c in ("node", "n", "component")],
+    )
+    larger = places.select("shingle", other.alias("other"), "node", "n", "component")
+    return (
+        smaller.join(larger, ["shingle", "other"])
+        .where((F.col("small_component") != F.col("component")) & (F.col("small_n") <= F.col("n")) & _similar_size("small_n", "n"))
+        .select(F.least("node", "small_node").alias("a"), F.greatest("node", "small_node").alias("b"))
+        .distinct()
+    )
+
+
 @F.pandas_udf(T.DoubleType())
 def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     """Estimated similarity of two sets: the share of equal traits."""
     return pd.Series([float((np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)).mean()) for x, y in zip(a, b)], dtype=float)
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have at least ``percent`` of their union in common, landed."""
+def _links(pairs: DataFrame, sketches: DataFrame, size: int, percent: int, margin: float = MARGIN) -> DataFrame:
+    """The pairs whose full shingle sets have at least ``percent`` of their union in common, landed.
+
+    Pairs whose estimated similarity is lower by more than ``margin`` are not compared in full.
+    """
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -132,7 +207,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, size: int, percent: int) -> Da
             pairs = pairs.join(of, side)
         return pairs
 
-    likely = with_column(pairs, "traits").where(_estimate("traits_a", "traits_b") >= percent / 100 - MARGIN)
+    likely = with_column(pairs, "traits").where(_estimate("traits_a", "traits_b") >= percent / 100 - margin)
     texts = with_column(land(likely.select("a", "b"), "likely-pairs"), "text")
     return land(texts.where(similar("text_a", "text_b")).select("a", "b"), "links")
 
@@ -163,10 +238,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     places = land(bands.join(crowds.where("crowd > 1"), "band"), "shared-bands")
 
+    def joined_by(links: DataFrame) -> DataFrame:
+        edges = undirected(links, "a", "b")
+        return connected_components(edges.select(F.col("src").alias("node")), edges)
+
     links, election = _links(_stars(places), sketches, size, percent), 0
     while True:
-        edges = undirected(links, "a", "b")
-        components = connected_components(edges.select(F.col("src").alias("node")), edges)
+        components = joined_by(links)
         open_bands = places if election == 0 else places.where(F.col("crowd") > CROWDED)
         joined = open_bands.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -177,6 +255,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             break
         links = links.unionByName(found)
 
+    rest = apart.where(F.col("crowd") > CROWDED).select("node", "component").distinct()
+    rest = land(rest.join(sketches.select(F.col("row_id").alias("node"), "text"), "node"), "sets-apart")
+    if not rest.isEmpty():
+        found = _links(_sharing_rare_shingles(rest, size, percent), sketches, size, percent, 2 * MARGIN)
+        if not found.isEmpty():
+            components = joined_by(links.unionByName(found))
+
     member = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = member.groupBy("component").agg(F.min("smallest").alias("component_id"))
     groups = member.join(smallest, "component").select("set_hash", "component_id")

@@ -73,6 +73,19 @@ def test_equals_brute_force_on_made_up_documents(spark, monkeypatch, crowded):
     assert grouped(nd.near_duplicates(df, 4)) == brute_force(docs, 4)
 
 
+def test_finds_pairs_among_many_texts_on_one_template(spark):
+    """Texts invented for this test: all share most words, and two of three have a near-duplicate."""
+    rng = random.Random(4)
+    say = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, docs = say(200), []
+    for _ in range(300):
+        own = say(12)
+        docs += [" ".join(template + part) for part in (own + say(24), own + say(24), say(36))]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string").repartition(3)
+    found = grouped(nd.near_duplicates(df, 4))
+    assert {i: component for i, _, component in found} == {i: i - (i % 3 == 1) for i in range(len(docs))}
+
+
 def test_equals_brute_force_on_landed_documents(spark, data_root):
     base = os.path.join(data_root, "odd")
     docs = [(r.doc_id, r.text) for r in read_table(spark, base, "documents").collect()]
