@@ -13,7 +13,8 @@ every repeat while indexing one suffix in eighteen.
 2. Looking a block up in the family tells for each anchor whether its whole
    surroundings occur in an earlier document. Anchors that match an earlier
    one with other surroundings lie at the edge of a repeat; only for those are
-   the surroundings themselves compared, string by string.
+   the surroundings themselves compared, string by string. A string counts once
+   per block, so one that very many documents share is no large group.
 3. The blocks are read once more to cut the spans. They are a bucketed table,
    so the findings are joined to them without moving any text.
 """
@@ -38,6 +39,7 @@ from marquee.llm.tables import read_table
 
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM  # an anchor lies up to this many bytes into a string
+HALF = REACH // 2  # every string reaches this many bytes beyond its anchor on one side at least
 AROUND = REACH + LENGTH  # bytes of all strings that hold an anchor
 BLOCK_BYTES = 3 << 20
 SHARD_BYTES = 16 << 20  # text per shard of the index
@@ -68,8 +70,11 @@ class Block:
         self.starts = np.cumsum(self.sizes + AROUND) - self.sizes
         self.data = np.frombuffer(_GAP + _GAP.join(encoded) + _GAP, np.uint8)
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position, key (hash of the anchor's gram) and hash of the surroundings of each anchor."""
+    def anchors(self) -> tuple[np.ndarray, ...]:
+        """Position, key (hash of the anchor's gram), hash of the surroundings and of the near left and right of each anchor.
+
+        A string that holds the anchor also holds its near left or its near right.
+        """
         grams, size = _CODES[self.data], 1
         while size < GRAM:
             grams, size = grams[:-size] * _power(size) + grams[size:], size * 2
@@ -85,7 +90,11 @@ class Block:
         around, step = np.zeros(len(at), np.uint64), GRAM
         for k in [*range(0, AROUND - GRAM, step), AROUND - GRAM]:
             around = around * _power(GRAM) + grams[at - REACH + k]
-        return at, keys[at], mixed(around)
+        left, right = (
+            (mixed((grams[a] * _power(GRAM) + grams[b]) * _power(GRAM) + grams[c]) >> np.uint64(32)).astype("<u4")
+            for a, b, c in ((at - HALF, at - HALF + GRAM, at), (at, at + GRAM, at + HALF))
+        )
+        return at, keys[at], mixed(around), left, right
 
     def removed(self, covered: np.ndarray) -> list[np.ndarray]:
         """For each text the (start, end) of its removed runs; ``covered`` holds the distinct starts of repeated strings."""
@@ -143,12 +152,12 @@ class Findings:
     def __init__(self, docs: pa.Table):
         self.texts = Block(docs.column("text").to_pylist())
         ids = docs.column("id").to_numpy()
-        self.at, keys, around = self.texts.anchors()
+        self.at, keys, around, left, right = self.texts.anchors()
         self.own = ids[np.searchsorted(self.texts.starts, self.at, "right") - 1]
         self.around, self.sample, self.inverse = np.unique(around, return_index=True, return_inverse=True)
         self.first = np.full(len(self.around), LAST)
         np.minimum.at(self.first, self.inverse, self.own)
-        self.keys = keys[self.sample]
+        self.keys, self.left, self.right = keys[self.sample], left[self.sample], right[self.sample]
 
     def shards(self, shards: int) -> Iterator[tuple[int, np.ndarray]]:
         """The distinct surroundings of each shard; an anchor's key decides."""
@@ -159,18 +168,37 @@ class Findings:
                 yield int(shard[part[0]]), part
 
     def learn(self, shards: int, answers: dict[int, bytes]) -> None:
-        """Take in the index's answers: 1 occurs in an earlier document, 2 the key has other surroundings too."""
+        """Take in the index's answers: 1 occurs in an earlier document, 2 and 4 near left and right have others too."""
         answer = np.zeros(len(self.around), np.uint8)
         for shard, part in self.shards(shards):
             answer[part] = np.frombuffer(answers[shard], np.uint8)
-        self.earlier, self.edge = (answer & 1).astype(bool), answer == 2
-
-    def covered(self, masks: dict[int, int]) -> np.ndarray:
-        """Starts of the repeated strings; ``masks`` has, by distinct surroundings, those found at edges."""
+        self.earlier, self.edge = (answer & 1).astype(bool), np.where(answer & 1, 0, answer)
+
+    def edge_strings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Surroundings at edges, the hashes of their strings (one column each), and which of these can repeat."""
+        part = np.flatnonzero(self.edge)
+        # Of equal surroundings the sample may lie in a later document: its bytes are the same.
+        hashes, within = string_hashes(self.texts.data[(self.at[self.sample[part]] - REACH)[:, None] + np.arange(AROUND)])
+        starts, edge = np.arange(REACH + 1), self.edge[part][:, None]
+        return part, hashes, within & (((edge & 2 > 0) & (starts <= REACH - HALF)) | ((edge & 4 > 0) & (starts >= HALF)))
+
+    def smallest_at_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct strings at edges, each with the smallest id it has in this block."""
+        part, hashes, within = self.edge_strings()
+        return smallest_ids(hashes[within], np.broadcast_to(self.first[part][:, None], within.shape)[within])
+
+    def covered(self, strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Starts of the repeated strings; ``strings`` at edges occur in other blocks' documents with smaller ``ids``."""
         everywhere = self.earlier[self.inverse] | (self.own > self.first[self.inverse])
         mask = np.zeros(len(self.around), np.uint64)
-        if masks:
-            mask[np.fromiter(masks.keys(), np.int64)] = np.fromiter(masks.values(), np.uint64)
+        part, hashes, within = self.edge_strings()
+        if len(part):
+            owners = np.broadcast_to(self.first[part][:, None], within.shape)[within]
+            known, first = smallest_ids(np.concatenate([hashes[within], strings]), np.concatenate([owners, ids]))
+            for k in range(REACH + 1):
+                at = np.minimum(np.searchsorted(known, hashes[:, k]), len(known) - 1)
+                repeated = within[:, k] & (first[at] < self.first[part])
+                mask[part[repeated]] |= np.uint64(1 << k)
         mask = np.where(everywhere, np.uint64(LAST), mask[self.inverse])
         some = np.flatnonzero(mask)
         anchor, mask = self.at[some], mask[some]
@@ -183,20 +211,18 @@ class Findings:
         return np.flatnonzero(repeated)
 
 
-def edge_masks(around: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row of surroundings, bit k tells whether its k-th string occurs in a row with a smaller id."""
+def string_hashes(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of surroundings the hashes of its strings, and whether each string lies within one text."""
     codes, gaps = _CODES[around], np.cumsum(around == 255, 1)
-    out, hashed = np.zeros(len(around), np.uint64), np.zeros(len(around), np.uint64)
+    out, within = np.empty((len(around), REACH + 1), np.uint64), np.empty((len(around), REACH + 1), bool)
+    hashed = np.zeros(len(around), np.uint64)
     for k in range(LENGTH):
         hashed = hashed * np.uint64(_BASE) + codes[:, k]
     for k in range(REACH + 1):
         if k:
             hashed = (hashed - codes[:, k - 1] * _power(LENGTH - 1)) * np.uint64(_BASE) + codes[:, k + LENGTH - 1]
-        within = gaps[:, k + LENGTH - 1] == (gaps[:, k - 1] if k else 0)
-        known, first = smallest_ids(hashed[within], ids[within])
-        repeated = first[np.searchsorted(known, hashed[within])] < ids[within]
-        out[np.flatnonzero(within)[repeated]] |= np.uint64(1 << k)
-    return out
+        out[:, k], within[:, k] = hashed, gaps[:, k + LENGTH - 1] == (gaps[:, k - 1] if k else 0)
+    return out, within
 
 
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -260,16 +286,14 @@ def cut_repeats(
     row_type = docs.select(F.struct(*[docs[c] for c in (docs.columns if keep is None else keep)]).alias("row")).schema["row"]
     blocks = _blocks(docs, doc_id, text, keep)
     shards = int((blocks.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES) + 1
-    entry = "shard bigint, block bigint, around binary, keys binary, ids binary"
+    entry = "shard bigint, block bigint, around binary, left binary, right binary, ids binary"
     answer = "block bigint, shard bigint, answers binary"
-    edge = "shard bigint, block bigint, places binary, ids binary, around binary"
-    masks = "block bigint, places binary, masks binary"
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in ((b.as_py(), d) for batch in batches for b, d in zip(batch["block"], batch["docs"])):
             own = Findings(_open(data))
             rows = [
-                (s, block, own.around[p].tobytes(), (own.keys[p] >> np.uint64(32)).astype("<u4").tobytes(), own.first[p].tobytes())
+                (s, block, *(values[p].tobytes() for values in (own.around, own.left, own.right, own.first)))
                 for s, p in own.shards(shards)
             ]
             if rows:
@@ -277,19 +301,20 @@ def cut_repeats(
 
     def consult(group: pa.Table) -> pa.Table:
         family = Family()
-        parts = [
-            (b, np.frombuffer(a, np.uint64), np.frombuffer(k, "<u4"), np.frombuffer(i, np.int64))
-            for b, a, k, i in zip(*(group[c].to_pylist() for c in ("block", "around", "keys", "ids")))
-        ]
-        for _, around, key, ids in parts:
+        kinds = (np.uint64, "<u4", "<u4", np.int64)
+        columns = [[np.frombuffer(x, t) for x in group[c].to_pylist()] for c, t in zip(("around", "left", "right", "ids"), kinds)]
+        parts = list(zip(group["block"].to_pylist(), *columns))
+        for _, around, _, _, ids in parts:
             family.add(around, ids)
-        _, distinct = np.unique(np.concatenate([p[1] for p in parts]), return_index=True)
-        known = np.sort(np.concatenate([p[2] for p in parts])[distinct])
-        crowded = known[1:][known[1:] == known[:-1]]  # keys with several surroundings
+        _, distinct = np.unique(np.concatenate(columns[0]), return_index=True)
+        crowded = []  # near lefts and near rights with several surroundings
+        for side in columns[1:3]:
+            known = np.sort(np.concatenate(side)[distinct])
+            crowded.append(np.unique(known[1:][known[1:] == known[:-1]]))
         out = []
-        for block, around, key, ids in parts:
-            several = np.isin(key, crowded)
-            flags = (family.first(around) < ids).astype(np.uint8) | (several.astype(np.uint8) << 1)
+        for block, around, left, right, ids in parts:
+            flags = (family.first(around) < ids).astype(np.uint8)
+            flags |= np.isin(left, crowded[0]).astype(np.uint8) << 1 | np.isin(right, crowded[1]).astype(np.uint8) << 2
             out.append((block, group["shard"][0].as_py(), flags.tobytes()))
         return pa.Table.from_batches([_batch(answer, out)])
 
@@ -301,23 +326,9 @@ def cut_repeats(
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                own = informed(batch, i)
-                rows = []
-                for shard, part in own.shards(shards):
-                    part = part[own.edge[part]]
-                    # Of equal surroundings the sample may lie in a later document: its bytes are the same.
-                    around = own.texts.data[(own.at[own.sample[part]] - REACH)[:, None] + np.arange(AROUND)]
-                    if len(part):
-                        rows.append((shard, batch["block"][i].as_py(), part.tobytes(), own.first[part].tobytes(), around.tobytes()))
-                if rows:
-                    yield _batch(edge, rows)
-
-    def compare(group: pa.Table) -> pa.Table:
-        parts = [[np.frombuffer(x, t) for x in group[c].to_pylist()] for c, t in (("places", np.int64), ("ids", np.int64), ("around", np.uint8))]
-        found = edge_masks(np.concatenate(parts[2]).reshape(-1, AROUND), np.concatenate(parts[1]))
-        limits = np.cumsum([len(p) for p in parts[0]])[:-1]
-        rows = [(b, p[m > 0].tobytes(), m[m > 0].tobytes()) for b, p, m in zip(group["block"].to_pylist(), parts[0], np.split(found, limits))]
-        return pa.Table.from_batches([_batch(masks, rows)])
+                strings, ids = informed(batch, i).smallest_at_edges()
+                block = np.full(len(ids), batch["block"][i].as_py())
+                yield pa.RecordBatch.from_pydict({"string": strings.view(np.int64), "block": block, "id": ids})
 
     result = T.StructType([row_type, *T.StructType.fromDDL("n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary").fields])
     fields = to_arrow_schema(result)
@@ -325,10 +336,9 @@ def cut_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                own, found = informed(batch, i), {}
-                for m in batch["masks"][i].as_py() or []:
-                    found |= zip(np.frombuffer(m["places"], np.int64).tolist(), np.frombuffer(m["masks"], np.uint64).tolist())
-                runs, kept = own.texts.removed(own.covered(found)), []
+                own, found = informed(batch, i), batch["repeated"].slice(i, 1).flatten()
+                strings, ids = (found.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+                runs, kept = own.texts.removed(own.covered(strings.view(np.uint64), ids)), []
                 if whole_characters:
                     runs = [own.texts.narrowed(i, cuts) for i, cuts in enumerate(runs)]
                 for start, size, cuts in zip(own.texts.starts, own.texts.sizes, runs):
@@ -345,8 +355,10 @@ def cut_repeats(
     answers = blocks.select("block", "docs").mapInArrow(index, entry).groupBy("shard").applyInArrow(consult, answer)
     by_block = land(answers, "span-answers").groupBy("block").agg(F.collect_list(F.struct("shard", "answers")).alias("found"))
     known = blocks.select("block", "docs").join(by_block, "block", "left")
-    at_edges = known.mapInArrow(edges, edge).groupBy("shard").applyInArrow(compare, masks)
-    by_edge = land(at_edges, "span-edges").groupBy("block").agg(F.collect_list(F.struct("places", "masks")).alias("masks"))
+    at_edges = land(known.mapInArrow(edges, "string bigint, block bigint, id bigint"), "edge-strings")
+    smallest = at_edges.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    repeated = at_edges.join(smallest.select("string", "first"), "string").where("first < id")
+    by_edge = repeated.groupBy("block").agg(F.collect_list(F.struct("string", "first")).alias("repeated"))
     return known.join(by_edge, "block", "left").mapInArrow(cut, result)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from marquee.llm import repeated_spans as rs
@@ -69,5 +70,17 @@ def test_equals_brute_force_on_landed_documents(spark, data_root):
     assert rows(rs.cut_repeats(docs)) == brute_force([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_a_line_of_many_documents_counts_once_per_block():
+    """Texts invented for this test: one line, followed by other text in each document."""
+    rng = random.Random(2)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(120))
+    texts = [line + "".join(rng.choice("abcdefgh ") for _ in range(80)) for _ in range(500)]
+    own = rs.Findings(pa.table({"text": texts, "id": range(500)}))
+    own.learn(1, {0: bytes([6]) * len(own.around)})
+    strings, ids = own.smallest_at_edges()
+    assert len(set(strings.tolist())) == len(strings)
+    assert (ids == 0).sum() >= len(line) - rs.LENGTH - rs.REACH
+
+
 def test_no_documents(spark):
     assert rs.cut_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
