@@ -44,7 +44,7 @@ def fold(text: str | None) -> bytes:
     return (text or "").encode().translate(_FOLD)
 
 
-def _automaton(items: list[tuple[str, list[bytes]]], window: int):
+def _automaton(items: list[tuple[str | None, list[bytes]]], window: int):
     """Aho-Corasick automaton over the items' seeds; each carries (item, word index, seed length) triples."""
     seeds: dict[bytes, list] = defaultdict(list)
     for k, (_, words) in enumerate(items):
@@ -80,7 +80,7 @@ def _united(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class _Scanner:
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.items, self.window = items, window
         self.machine = _automaton(items, window)
 
@@ -104,7 +104,7 @@ class _Scanner:
                 if stop - first >= min(self.window, len(item)):
                     runs.add((first, stop))
                     found.add(self.items[k][0])
-        return len(words), self._spans(text, folded, runs) if runs else [], sorted(found)
+        return len(words), self._spans(text, folded, runs) if runs else [], sorted(found - {None})
 
     @staticmethod
     def _spans(text: str, folded: bytes, runs: set[tuple[int, int]]) -> list[dict]:
@@ -118,10 +118,10 @@ class _Scanner:
         ]
 
 
-def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     """The items with words, as (id as string, words), in blocks of bounded size."""
     block, size = [], 0
-    rows = items.select(F.col(item_id).cast("string"), F.col(text)).where(F.col(item_id).isNotNull())
+    rows = items.select(F.col(item_id).cast("string"), F.col(text))
     for key, value in rows.toLocalIterator():
         if words := fold(value).split():
             if block and size + len(value) > BLOCK_CHARS:
@@ -147,9 +147,10 @@ def find_test_items(
     disjoint hit runs as word and character ranges of the original text,
     ``items`` the sorted ids (as strings) of the items with an occurring
     window. One row per input row: repeated rows are judged alike, a null or
-    empty text has no words and no hits. Items without an id or without words
-    match nothing; items that repeat an id count as one item. With no items
-    at all, nothing is hit.
+    empty text has no words and no hits. Items without words match nothing;
+    items without an id are hit like others, but ``items`` cannot name them;
+    items that repeat an id count as one item. With no items at all, nothing
+    is hit.
     """
     kept = docs.columns if keep is None else keep
     state = docs.select(

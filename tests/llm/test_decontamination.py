@@ -20,16 +20,16 @@ def brute_force(docs, items):
     windows = {}
     for key, text in items:
         w = words_of(text)
-        if key is None or not w:
+        if not w:
             continue
         for i in range(max(1, len(w) - 9)):
-            windows.setdefault(tuple(w[i : i + 10]), set()).add(str(key))
+            windows.setdefault(tuple(w[i : i + 10]), set()).update([] if key is None else [str(key)])
     out = []
     for key, text in docs:
         w, hit, found = words_of(text), set(), set()
         for size in {len(x) for x in windows}:
             for i in range(len(w) - size + 1):
-                if ids := windows.get(tuple(w[i : i + size])):
+                if (ids := windows.get(tuple(w[i : i + size]))) is not None:
                     hit.update(range(i, i + size))
                     found |= ids
         out.append((key, len(w), len(hit), sorted(found)))
@@ -75,6 +75,12 @@ def test_hits_name_the_original_characters(spark):
     assert found["items"] == ["q"]
 
 
+def test_items_without_an_id_are_hit(spark):
+    docs = spark.createDataFrame([(1, "so: which moon is it, then")], "doc_id int, text string")
+    items = spark.createDataFrame([(None, "Which moon is it")], "item_id int, text string")
+    assert rows(dc.find_test_items(docs, items)) == [(1, 6, 4, [])]
+
+
 def test_without_items_or_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id int, text string")
     none = spark.createDataFrame([], "item_id int, text string")
