@@ -27,14 +27,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    known = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
-    gone = groups.where(~F.col("kept")).select(known, "text_hash").distinct()
-    rows = docs.select(known, F.xxhash64("text").alias("text_hash"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    named = F.col("row.doc_id").isNotNull()
-    kept = rows.join(gone, ["key", "text_hash"], "left_anti")
-    return kept.where(named).dropDuplicates(["key", "text_hash"]).unionByName(kept.where(~named)).select("row.*")
+    """One document of each group of near-duplicates: the one with the smallest id, of equal ids the smallest text hash.
+
+    Documents without an id come last. Those that have no words either are all kept.
+    """
+    place = F.struct(
+        F.when(F.col("doc_id").isNull(), 1).alias("unnamed"),
+        "doc_id",
+        F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
+    )
+    groups = near_duplicates.near_duplicates(docs.select(place.alias("doc_id"), "text"))
+    key = lambda doc_id: F.coalesce(F.concat(F.lit("="), F.col(doc_id).cast("string")), F.lit("")).alias("key")
+    gone = groups.where(~F.col("kept")).select(key("doc_id.doc_id"), "text_hash").distinct()
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    kept = docs.select(key("doc_id"), F.xxhash64("text").alias("text_hash"), row).join(gone, ["key", "text_hash"], "left_anti")
+    single = F.col("row.doc_id").isNotNull() | F.coalesce(F.col("row.text").rlike(r"[^ \t-\r]"), F.lit(False))
+    return kept.where(single).dropDuplicates(["key", "text_hash"]).unionByName(kept.where(~single)).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

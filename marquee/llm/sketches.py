@@ -40,7 +40,7 @@ def sketch(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
 
 def band_keys(rows: np.ndarray, width: int) -> np.ndarray:
     """A signed 64-bit key for each band of ``width`` coordinates; the keys of different bands differ."""
-    bands = rows.reshape(len(rows), -1, width)
+    bands = rows.reshape(len(rows), rows.shape[1] // width, width)
     keys = np.arange(bands.shape[1], dtype=np.uint64)[None, :] + np.uint64(1)
     for k in range(width):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, k])

@@ -45,6 +45,14 @@ def test_each_stage_removes_what_is_planted_and_nothing_else(spark, scratch_dir)
     assert cp.pack_sequences(spark, docs, scratch_dir).count() == len(after["decontamination"])
 
 
+def test_one_near_duplicate_stays_without_or_with_equal_ids(spark, scratch_dir):
+    """Texts invented for this test."""
+    bare, named = (" ".join(f"{letter}{i}" for i in range(80)) for letter in "ab")
+    rows = [(None, bare), (None, bare), (None, bare + " more"), (7, named), (7, named + " more"), (None, None), (None, ""), (None, " ")]
+    kept = cp.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch_dir).collect()
+    assert sorted((r.text or "").strip()[:1] for r in kept) == ["", "", "", "a", "b"]
+
+
 def test_landed_documents(spark, data_root):
     packed = cp.run(spark, os.path.join(data_root, "odd"))
     n = read_table(spark, os.path.join(data_root, "odd"), "documents").count()
