@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalogue, control, feed, models, ratings
+from marquee.plans import catalogue, control, feed, models, ratings, taste
 
-_MODULES = (catalogue, ratings, feed, control, models)
+_MODULES = (catalogue, ratings, feed, control, models, taste)
 
 
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

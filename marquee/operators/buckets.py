@@ -45,6 +45,28 @@ def running_max_before(
     return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_b", "_local", "_carry")
 
 
+def peak_counts(df: DataFrame, keys: Sequence[str], ts: str, span_seconds: int) -> DataFrame:
+    """Per key the largest number of rows within ``span`` of a row: ``*keys, peak_n, peak_start, n``.
+
+    For each row the rows of its key are counted from its stamp (inclusive) to
+    ``span`` later (exclusive); ``peak_start`` is the earliest stamp with the
+    largest count and ``n`` counts all rows. Rows are first counted per key
+    and stamp, and a key's stamps are cut into slices as wide as ``span``,
+    each with a copy of the next one: a slice holds all that its rows can see,
+    and the clock's precision bounds it, however busy the key is.
+    """
+    span = span_seconds * 1_000_000
+    stamps = df.where(F.col(ts).isNotNull()).groupBy(*keys, micros(ts).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    home = bucket_of(F.col("_t"), span)
+    sliced = stamps.select("*", F.explode(F.array(home, home - 1)).alias("_slice"), home.alias("_home"))
+    ahead = Window.partitionBy(*keys, "_slice").orderBy("_t").rangeBetween(0, span - 1)
+    seen = sliced.withColumn("_seen", F.sum("_n").over(ahead)).where(F.col("_slice") == F.col("_home"))
+    peak = F.max(F.struct("_seen", (-F.col("_t")).alias("_start"))).alias("_peak")
+    return seen.groupBy(*keys).agg(peak, F.sum("_n").alias("n")).select(
+        *keys, F.col("_peak._seen").alias("peak_n"), F.timestamp_micros(-F.col("_peak._start")).alias("peak_start"), "n"
+    )
+
+
 def sessions(
     df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
 ) -> DataFrame:

@@ -32,21 +32,17 @@ def windowed_counts(
     return df.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def windowed_sum(
-    df: DataFrame, ts: str, duration: str, keys: Sequence[str], value: str, out: str = "n"
-) -> DataFrame:
-    """Sum of ``value`` per key per window: ``window, *keys, out`` (a weighted count)."""
-    return df.groupBy(F.window(ts, duration).alias("window"), *keys).agg(F.sum(value).alias(out))
+def windowed_sums(df: DataFrame, ts: str, duration: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Sums of the ``values`` columns per key per window: ``window, *keys, *values`` (weighted counts)."""
+    return df.groupBy(F.window(ts, duration).alias("window"), *keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def with_arrival_time(df: DataFrame, ts: str | None = None, out: str = "arrived_at") -> DataFrame:
-    """Stamp rows with their event time: the given column, or the time of arrival.
+def with_arrival_time(df: DataFrame, out: str = "arrived_at") -> DataFrame:
+    """Stamp rows of a source without a timestamp with their time of arrival.
 
-    A source without a timestamp column gets ``current_timestamp()``, which
-    is fixed per micro-batch, so arrival time is only as fine as the trigger.
+    It is fixed per micro-batch, so only as fine as the trigger.
     """
-    stamp = F.col(ts) if ts else F.current_timestamp()
-    return df.withColumn(out, stamp.cast("timestamp"))
+    return df.withColumn(out, F.current_timestamp())
 
 
 def windowed_argmax(counts: DataFrame, keys: Sequence[str], item: str, score: str = "n") -> DataFrame:

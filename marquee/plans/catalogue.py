@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from marquee.functions.arrays import ordered_pairs
 from marquee.functions.genres import first_genre, genre_set, genre_tokens, is_valid_catalogue_row, valid_catalogue
 from marquee.functions.render import render_movie
-from marquee.schemas import MOVIES
+from marquee.lineage import new_folder
+from marquee.schemas import MOVIE_MASTER, MOVIES
 from marquee.sources.csv import read_csv_lines
 from marquee.operators.relational import filter_contains
+from marquee.sources.keyed import read_keyed, write_keyed
 from marquee.sources.sinks import write_table, write_text_lines
 from marquee.sources.tables import read_movies
 
@@ -53,6 +55,32 @@ def ingest_catalogue_csv(spark: SparkSession, csv_path: str, table_path: str, qu
     write_table(lines.where(~valid).select("line"), quarantine_path)
 
 
+def movie_master(movies: DataFrame) -> DataFrame:
+    """One entry per movie id: ``movie_id, title, release_year, genres``.
+
+    An id listed with different titles or genres gets the version on most of
+    its rows, of equals the smallest title, then genres, by code point; a title
+    never meets another version's genres. The year is the ``(YYYY)`` that ends
+    the title. Joined on this table, a rating meets one movie at most.
+    """
+    versions = valid_catalogue(movies).groupBy("movie_id", "title", "genres").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("n")).alias("rank"), "title", "genres")).alias("v")
+    year = F.regexp_extract("v.title", r"\(([0-9]{4})\) *\z", 1)
+    return versions.groupBy("movie_id").agg(best).select(
+        "movie_id", "v.title", year.try_cast("int").alias("release_year"), genre_set("v.genres").alias("genres")
+    )
+
+
+def write_movie_master(movies: DataFrame, path: str) -> None:
+    """Make the movie master the content of the table at ``path``, keyed by movie (see ``marquee.sources.keyed``)."""
+    write_keyed(movie_master(movies), path, ["movie_id"])
+
+
+def read_movie_master(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a movie master table."""
+    return read_keyed(spark, path, MOVIE_MASTER)
+
+
 def movie_genre_sets(movies: DataFrame) -> DataFrame:
     """Each valid row with its genres as a distinct, code-point-sorted array."""
     return valid_catalogue(movies).select("movie_id", "title", genre_set("genres").alias("genres"))
@@ -128,6 +156,13 @@ def catalogue_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue_quarantine(read_movies(spark, base_dir))
 
 
+def movie_master_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the movie master as a table and return its rows."""
+    path = new_folder(spark, "movie-master")
+    write_movie_master(read_movies(spark, base_dir), path)
+    return read_movie_master(spark, path)
+
+
 def movie_genre_sets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return movie_genre_sets(read_movies(spark, base_dir))
 

@@ -17,16 +17,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.arrays import ordered_pairs
+from marquee.lineage import land, new_folder
 from marquee.functions.posts import landed_posts, parse_feed, posts, tag_occurrences
 from marquee.functions.render import render_post
-from marquee.operators.buckets import running_max_before, sessions
+from marquee.operators.buckets import peak_counts, running_max_before, sessions
 from marquee.operators.graph import connected_components, undirected
 from marquee.operators.relational import filter_equals
 from marquee.operators.sketches import approx_distinct, heavy_hitters
-from marquee.operators.windows import windowed_argmax, windowed_counts, windowed_top_k, with_window_end
-from marquee.sources.sinks import latest_version, read_version, write_table, write_version
+from marquee.operators.windows import windowed_argmax, windowed_counts, windowed_sums, windowed_top_k, with_window_end
+from marquee.sources.keyed import merge_keyed, read_keyed
+from marquee.sources.sinks import write_table
 from marquee.sources.tables import read_post_feed
 
 MINUTE = "1 minute"
@@ -38,6 +41,9 @@ DEFAULT_TOP_K = 3
 DEFAULT_PHI = 0.001
 DEFAULT_BURST_GAP_SECONDS = 600
 DEFAULT_LATE_SECONDS = 600
+# Posts within a span that make a flood.
+DEFAULT_FLOOD = 5
+DEFAULT_FLOOD_SECONDS = 600
 # Seq offsets per bucket of the running-maximum scan.
 DEFAULT_SEQ_BUCKET = 100_000
 
@@ -94,55 +100,44 @@ def delete_notices(feed: DataFrame) -> DataFrame:
 def posts_after_deletes(feed: DataFrame) -> DataFrame:
     """Posts with a numeric id, one per seq, minus those a deletion notice names.
 
-    A notice removes its post whether it arrives before or after it: this is
-    an anti-join against the distinct deleted ids, not an ordered replay.
+    A notice removes its post whether it arrives before or after it.
     """
-    kept, deleted = _kept_posts(feed)
-    return kept.join(deleted, "post_id", "left_anti").select("seq", "post_id", "lang", "text")
+    return _without_deleted(_posts_and_notices(feed)).where(F.col("seq").isNotNull()).select("seq", "post_id", "lang", "text")
 
 
-def _kept_posts(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(posts with a numeric id, one per seq; distinct ids named by deletion notices)``."""
+def _posts_and_notices(feed: DataFrame) -> DataFrame:
+    """Rows of a post table: posts with a numeric id, and the ids that notices name, which have no ``seq``."""
     p = posts(feed, fields=("post_id", "lang", "text", "is_delete", "deleted_id"))
-    kept = p.where(F.col("post_id").isNotNull() & ~F.col("is_delete")).dropDuplicates(["seq"])
-    deleted = (
-        p.where("is_delete").select(F.col("deleted_id").alias("post_id")).where(F.col("post_id").isNotNull()).distinct()
-    )
-    return kept.select("seq", "post_id", "lang", "text"), deleted
+    of_post = lambda c: F.when(~F.col("is_delete"), F.col(c)).alias(c)
+    named = F.when(F.col("is_delete"), F.col("deleted_id")).otherwise(F.col("post_id")).alias("post_id")
+    return p.select(named, *map(of_post, ("seq", "lang", "text"))).where(F.col("post_id").isNotNull())
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    """Each notice and each post that none names, once."""
+    kept = rows.where(F.col("seq").isNotNull()).dropDuplicates(["seq"])
+    notices = rows.where(F.col("seq").isNull()).dropDuplicates(["post_id"])
+    return kept.join(notices.select("post_id"), "post_id", "left_anti").unionByName(notices)
 
 
-def merge_feed_into_post_table(spark: SparkSession, path: str, feed_batch: DataFrame) -> None:
-    """Merge a batch of feed rows into the post table at ``path`` (created when missing).
+def merge_feed_into_post_table(spark: SparkSession, path: str, feed_batch: DataFrame) -> int:
+    """Merge a batch of feed rows into the post table at ``path``; returns how many of its buckets changed.
 
-    The table keeps two parts per version: the posts seen so far (one per
-    seq) and every deleted id seen so far. Each merge adds the batch to both
-    and removes the named posts, so a notice that arrives before its post
-    still removes it when the post comes; merging the same batch again gives
-    the same rows. Read the result with :func:`read_post_table`.
+    The table is keyed by post id and keeps the ids that notices named, so a
+    notice that arrives before its post still removes it when the post comes.
+    Merging the same batch again changes nothing. Read it with :func:`read_post_table`.
     """
-    kept, deleted = _kept_posts(feed_batch)
-    v = latest_version(spark, path)
-    if v is not None:
-        old = read_version(spark, path, v)
-        kept = kept.unionByName(old.where(F.col("part") == "post").select("seq", "post_id", "lang", "text"))
-        kept = kept.dropDuplicates(["seq"])
-        deleted = deleted.unionByName(old.where(F.col("part") == "deleted").select("post_id")).distinct()
-    remaining = kept.join(deleted, "post_id", "left_anti")
-    rows = remaining.select(F.lit("post").alias("part"), "seq", "post_id", "lang", "text").unionByName(
-        deleted.select(
-            F.lit("deleted").alias("part"),
-            F.lit(None).cast("bigint").alias("seq"),
-            "post_id",
-            F.lit(None).cast("string").alias("lang"),
-            F.lit(None).cast("string").alias("text"),
-        )
-    )
-    write_version(rows, path, (v or 0) + 1)
+    return _merge_post_rows(path, _posts_and_notices(feed_batch))
+
+
+def _merge_post_rows(path: str, rows: DataFrame) -> int:
+    return merge_keyed(rows.sparkSession, path, rows, ["post_id"], lambda old, new: _without_deleted(old.unionByName(new)))
 
 
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
-    """The posts of the latest version of a post table: ``seq, post_id, lang, text``."""
-    return read_version(spark, path).where(F.col("part") == "post").select("seq", "post_id", "lang", "text")
+    """The posts of a post table: ``seq, post_id, lang, text``."""
+    rows = read_keyed(spark, path, T.StructType.fromDDL("post_id bigint, seq bigint, lang string, text string"))
+    return rows.where(F.col("seq").isNotNull()).select("seq", "post_id", "lang", "text")
 
 
 def dedup_post_feed(feed: DataFrame) -> DataFrame:
@@ -205,6 +200,18 @@ def hashtag_counts_per_language_minute(feed: DataFrame, strict: bool = False) ->
     return with_window_end(counts).select("window_end", "lang", "tag", "n")
 
 
+def feed_volume_per_language_minute(feed: DataFrame, strict: bool = False) -> DataFrame:
+    """Hashtags and characters posted per language and minute: ``window_end, lang, n_tags, n_chars``.
+
+    Posts without tags or text weigh nothing but still give their language a row.
+    """
+    p = posts(feed, strict, ("lang", "text", "tags")).select(
+        "arrived_at", "lang", F.size("tags").alias("n_tags"), F.char_length("text").alias("n_chars")
+    )
+    sums = windowed_sums(p, "arrived_at", MINUTE, ["lang"], ["n_tags", "n_chars"])
+    return with_window_end(sums).select("window_end", "lang", "n_tags", "n_chars")
+
+
 def top_hashtag(feed: DataFrame, duration: str = MINUTE, strict: bool = False) -> DataFrame:
     """The most frequent hashtag per window: ``window_end, tag, n``.
 
@@ -345,6 +352,16 @@ def hashtag_bursts(feed: DataFrame, gap_seconds: int = DEFAULT_BURST_GAP_SECONDS
     return runs.select("tag", F.col("start").alias("burst_start"), (F.col("last") + gap).alias("burst_end"), "n")
 
 
+def posting_floods(feed: DataFrame, threshold: int = DEFAULT_FLOOD, span_seconds: int = DEFAULT_FLOOD_SECONDS) -> DataFrame:
+    """Users with at least ``threshold`` posts within a span: ``user_id, peak_n, peak_start, n``.
+
+    Spans start at posts, not at full minutes. Redelivered records count once;
+    posts without a numeric user are left out.
+    """
+    p = posts(feed, fields=("user_id",)).where(F.col("user_id").isNotNull()).dropDuplicates(["seq"])
+    return peak_counts(p, ["user_id"], "arrived_at", span_seconds).where(F.col("peak_n") >= threshold)
+
+
 def hashtag_components(feed: DataFrame) -> DataFrame:
     """Connected components of the hashtag co-occurrence graph: ``tag, component, size``.
 
@@ -417,7 +434,11 @@ def delete_notices_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def posts_after_deletes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts_after_deletes(read_post_feed(spark, base_dir))
+    """Write the posts as a table, merge the deletion notices into it and return the posts left."""
+    rows, path = land(_posts_and_notices(read_post_feed(spark, base_dir)), "parsed-posts"), new_folder(spark, "posts")
+    _merge_post_rows(path, rows.where(F.col("seq").isNotNull()))
+    _merge_post_rows(path, rows.where(F.col("seq").isNull()))
+    return read_post_table(spark, path)
 
 
 def dedup_post_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -512,6 +533,14 @@ def posts_per_language_event_time_job(spark: SparkSession, base_dir: str) -> Dat
     return posts_per_language_event_time(read_post_feed(spark, base_dir))[0]
 
 
+def feed_volume_per_language_minute_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_volume_per_language_minute(read_post_feed(spark, base_dir))
+
+
+def posting_floods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posting_floods(read_post_feed(spark, base_dir))
+
+
 def hashtag_hourly_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_hourly_trend(read_post_feed(spark, base_dir))
 

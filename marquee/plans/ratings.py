@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.genres import first_genre, genre_set, genre_tokens, valid_catalogue
 from marquee.functions.time import utc_year_from_epoch_seconds
+from marquee.lineage import new_folder
 from marquee.operators.latest import latest_per_key, merge_latest
 from marquee.operators.relational import (
     attach_titles,
@@ -31,9 +32,12 @@ from marquee.operators.relational import (
 from marquee.operators.sketches import approx_distinct
 from marquee.schemas import RATINGS
 from marquee.sources.csv import read_csv_strict
-from marquee.sources.sinks import latest_version, read_version, write_table, write_version
+from marquee.sources.keyed import merge_keyed, read_keyed, write_keyed
+from marquee.sources.sinks import write_table
 from marquee.sources.tables import read_movies, read_ratings
 
+# What identifies a current rating.
+RATING_KEY = ["user_id", "movie_id"]
 # Defaults of the top-k reports: more than 50 ratings, the 10 best.
 DEFAULT_THRESHOLD = 50
 DEFAULT_K = 10
@@ -232,7 +236,7 @@ def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One current rating per (user, movie): its latest row's rating and time."""
-    cur = latest_per_key(ratings, ["user_id", "movie_id"], "rated_at", "rating")
+    cur = latest_per_key(ratings, RATING_KEY, "rated_at", "rating")
     return cur.select("user_id", "movie_id", "rating", "rated_at")
 
 
@@ -245,41 +249,27 @@ def split_batches(ratings: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> tuple[Dat
 def rating_batch_merge(ratings: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Current ratings of the base batch with the delta batch merged in."""
     base, delta = split_batches(ratings, cutoff)
-    merged = merge_latest(current_ratings(base), delta, ["user_id", "movie_id"], "rated_at", "rating")
+    merged = merge_latest(current_ratings(base), delta, RATING_KEY, "rated_at", "rating")
     return merged.select("user_id", "movie_id", "rating", "rated_at")
 
 
 def write_current_ratings(ratings: DataFrame, path: str) -> None:
-    """Write the current ratings of ``ratings`` as the newest version of the table at ``path``.
-
-    Every merge adds a version (see ``marquee.sources.sinks``); readers take
-    the highest. Rows are clustered by user and movie within each file.
-    """
-    cur = current_ratings(ratings).repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-    write_version(cur, path, (latest_version(ratings.sparkSession, path) or 0) + 1)
+    """Make the current ratings of ``ratings`` the content of the keyed table at ``path``."""
+    write_keyed(current_ratings(ratings), path, RATING_KEY)
 
 
 def read_current_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """The latest version of a current-ratings table (partition pruning reads only it)."""
-    return read_version(spark, path).select("user_id", "movie_id", "rating", "rated_at")
+    """The rows of a current-ratings table."""
+    return read_keyed(spark, path, RATINGS)
 
 
-def merge_into_current_ratings(spark: SparkSession, path: str, delta: DataFrame) -> bool:
-    """Upsert a batch of rating rows into the table at ``path``; True when it changed.
+def merge_into_current_ratings(spark: SparkSession, path: str, delta: DataFrame) -> int:
+    """Upsert a batch of rating rows into the table at ``path``; returns how many of its buckets changed.
 
-    The merged rows become a new version; a merge that changes nothing (the
-    same delta again) writes nothing, so it is a no-op.
+    Merging the same batch again changes nothing.
     """
-    v = latest_version(spark, path)
-    current = read_current_ratings(spark, path)
-    merged = merge_latest(current, delta, ["user_id", "movie_id"], "rated_at", "rating").select(
-        "user_id", "movie_id", "rating", "rated_at"
-    )
-    if merged.exceptAll(current).isEmpty():
-        return False
-    out = merged.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-    write_version(out, path, v + 1)
-    return True
+    latest = current_ratings(delta)
+    return merge_keyed(spark, path, latest, RATING_KEY, lambda old, new: merge_latest(old, new, RATING_KEY, "rated_at", "rating"))
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
@@ -398,7 +388,12 @@ def current_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_batch_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rating_batch_merge(read_ratings(spark, base_dir))
+    """Write the base batch as a table, merge the delta into it and return its rows."""
+    base, delta = split_batches(read_ratings(spark, base_dir))
+    path = new_folder(spark, "current-ratings")
+    write_current_ratings(base, path)
+    merge_into_current_ratings(spark, path, delta)
+    return read_current_ratings(spark, path)
 
 
 def approx_distinct_raters_per_movie_job(spark: SparkSession, base_dir: str) -> DataFrame:

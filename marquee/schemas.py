@@ -1,6 +1,7 @@
 """Fixed schemas of the four landed tables and of the JSON post record.
 
-Nothing is inferred: every reader takes one of these schemas.
+Nothing is inferred: every reader takes one of these schemas. Fields that are
+not nullable must be present in a CSV line, else the line is malformed.
 """
 
 from pyspark.sql import types as T
@@ -13,11 +14,20 @@ MOVIES = T.StructType(
     ]
 )
 
-RATINGS = T.StructType(
+MOVIE_MASTER = T.StructType(
     [
-        T.StructField("user_id", T.LongType()),
         T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("release_year", T.IntegerType()),
+        T.StructField("genres", T.ArrayType(T.StringType())),
+    ]
+)
+
+RATINGS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType(), nullable=False),
+        T.StructField("movie_id", T.LongType(), nullable=False),
+        T.StructField("rating", T.DoubleType(), nullable=False),
         T.StructField("rated_at", T.LongType()),
     ]
 )

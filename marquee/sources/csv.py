@@ -31,9 +31,10 @@ def parse_csv_lines(
     """Parse CSV text lines into ``schema`` plus an ``accepted`` flag and the ``line``.
 
     A line is accepted when it has exactly as many fields as the schema and
-    every field either casts to its type or is empty. With ``key_required``
-    the first field must be present. Empty fields become null, except empty
-    strings inside quotes, which stay ``""``.
+    every field either casts to its type or is empty. Fields that the schema
+    declares not nullable must be present, and with ``key_required`` the first
+    field too. Empty fields become null, except empty strings inside quotes,
+    which stay ``""``.
     """
     raw_schema = _as_strings(schema).add(_CORRUPT, T.StringType())
     opts = {
@@ -55,7 +56,7 @@ def parse_csv_lines(
         else:
             typed = raw.try_cast(field.dataType)
             ok = ok & (raw.isNull() | (raw == "") | typed.isNotNull())
-        if i == 0 and key_required:
+        if not field.nullable or (i == 0 and key_required):
             ok = ok & typed.isNotNull()
         cols.append(typed.alias(field.name))
     return lines.select(*cols, ok.alias("accepted"), F.col(line_col).alias("line"))

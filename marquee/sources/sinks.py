@@ -1,11 +1,8 @@
-"""Sinks: Parquet tables, folders of text lines, results returned to the caller."""
+"""Sinks: Parquet tables and folders of text lines."""
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -19,36 +16,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def write_text_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a one-column string DataFrame as a folder of text part files, one line per row."""
     df.write.mode(mode).text(path)
-
-
-def collect_result(df: DataFrame) -> list[Row]:
-    """Return an already aggregated, small result to the caller."""
-    return df.collect()
-
-
-# Versioned Parquet tables: each write adds a ``version=N`` folder and readers
-# take the highest one, so an update never rewrites the folder it is reading
-# from and earlier versions stay readable. A version without rows still has a
-# file that carries its columns.
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest version of the table at ``path``; None where there is none."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return max((int(v) for f in files for v in re.findall(r"/version=(\d+)/", f)), default=None)
-
-
-def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """One version of the table at ``path``, the latest by default."""
-    v = latest_version(spark, path) if version is None else version
-    return spark.read.parquet(f"{path}/version={v}")
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path``; a repeated write replaces the version."""
-    df.write.mode("overwrite").parquet(f"{path}/version={version}")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import control, feed
-from marquee.sources.streams import read_control_stream, read_feed_stream
+from marquee.sources.streams import read_control_stream, read_feed_stream, read_raw_feed_stream
 from marquee.sources.tables import read_control_lines, read_post_feed
 from marquee.streaming import gate, jobs
 from tests.compare import normalise
@@ -63,6 +64,7 @@ def _replay(spark, scratch_dir, feed_df, build, finish_with_heartbeat=True):
         feed.posts_per_language_hour,
         feed.top_hashtag_hour,
         feed.posts_per_language_sliding,
+        feed.feed_volume_per_language_minute,
         feed.approx_distinct_posters_per_minute,
     ],
     ids=lambda f: f.__name__,
@@ -253,3 +255,19 @@ def test_staged_posts_of_a_replayed_batch_count_once(spark, scratch_dir):
     stage(2, later, 1, 1)
     run()
     assert [(r.lang, r.n) for r in spark.read.parquet(out).collect()] == [("en", 2)]
+
+
+def test_raw_lines_land_once_whatever_their_files(spark, scratch_dir, feed_table):
+    """Lines invented for this test, among real ones: repeated, broken, blank and with odd line ends."""
+    lines = [r.payload for r in feed_table.limit(50).collect()] + ["{broken", " \t", "same", "same", "caf\u00e9 \u2028 x", "", ""]
+    src, out, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "out", "ckpt"))
+    os.mkdir(src)
+    started = spark.sql("SELECT current_timestamp()").first()[0]
+    for part, ends in enumerate(("\n", "\r\n", "\r")):
+        with open(os.path.join(src, f"{part}.txt"), "w", newline="", encoding="utf-8") as f:
+            f.write(ends.join(lines[part::3]))
+        query = jobs.start_append(read_raw_feed_stream(spark, src, 1), out, ckpt, available_now=True)
+        query.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.payload for r in rows) == sorted(x for line in lines for x in re.split("\r\n|\r|\n", line) if x)
+    assert all(r.arrived_at >= started for r in rows)

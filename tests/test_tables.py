@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.plans import catalogue, feed, ratings
 from marquee.schemas import RATINGS
 from marquee.sources.csv import read_csv_strict
+from marquee.sources.keyed import merge_keyed, read_keyed
 from marquee.sources.tables import read_movies, read_post_feed, read_ratings
 from tests.compare import normalise
 
@@ -45,13 +46,34 @@ def test_batch_merge_equals_whole_log_and_repeats_are_no_ops(spark, data_root, s
     base, delta = ratings.split_batches(r)
     path = os.path.join(scratch_dir, "current")
     ratings.write_current_ratings(base, path)
-    assert ratings.merge_into_current_ratings(spark, path, delta) is True
+    assert ratings.merge_into_current_ratings(spark, path, delta) > 0
     merged = ratings.read_current_ratings(spark, path)
     assert normalise(merged.collect()) == normalise(ratings.current_ratings(r).collect())
-    assert ratings.merge_into_current_ratings(spark, path, delta) is False
+    assert ratings.merge_into_current_ratings(spark, path, delta) == 0
     assert normalise(ratings.read_current_ratings(spark, path).collect()) == normalise(merged.collect())
 
 
+def test_a_small_batch_leaves_most_of_the_table_alone(spark, data_root, scratch_dir):
+    r = read_ratings(spark, os.path.join(data_root, "sf0.001"))
+    path = os.path.join(scratch_dir, "current")
+    ratings.write_current_ratings(r, path)
+    files = set(ratings.read_current_ratings(spark, path).inputFiles())
+    batch = spark.createDataFrame([(1, 1, 5.0, 2**40), (2, 1, 0.5, 2**40), (1, 1, 1.0, None)], RATINGS)
+    assert ratings.merge_into_current_ratings(spark, path, batch) in (1, 2)
+    merged = ratings.read_current_ratings(spark, path)
+    assert len(files - set(merged.inputFiles())) <= 2 < len(files)
+    assert normalise(merged.collect()) == normalise(ratings.current_ratings(r.unionByName(batch)).collect())
+
+
+def test_a_bucket_may_lose_all_its_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "keyed")
+    rows = spark.range(3).withColumn("v", F.lit("x"))
+    assert merge_keyed(spark, path, rows, ["id"], lambda old, new: new) > 0
+    assert merge_keyed(spark, path, rows.where("id = 1"), ["id"], lambda old, new: old.join(new, "id", "left_anti")) == 1
+    assert sorted(r.id for r in read_keyed(spark, path, rows.schema).collect()) == [0, 2]
+    assert merge_keyed(spark, path, rows.limit(0), ["id"], lambda old, new: old) == 0
+
+
 def test_current_ratings_do_not_depend_on_row_order(spark, data_root):
     r = read_ratings(spark, os.path.join(data_root, "odd"))
     shuffled = r.repartition(7).sortWithinPartitions("rating")
@@ -141,7 +163,7 @@ def test_every_catalogue_line_lands_once(spark, scratch_dir):
     assert sorted(r.line for r in spark.read.parquet(quarantine).collect()) == sorted(bad)
 
 
-@pytest.mark.parametrize("line", ["1,2,oops,0", "1,2,3.0", "1,2,3.0,4,5"])
+@pytest.mark.parametrize("line", ["1,2,oops,0", "1,2,3.0", "1,2,3.0,4,5", "1,2,,0", ",2,3.0,0", "1,,3.0,0"])
 def test_a_malformed_rating_fails_every_read(spark, scratch_dir, line):
     csv = _lines(spark, os.path.join(scratch_dir, "csv"), "userId,movieId,rating,timestamp", "1,2,3.5,10", line)
     rows = read_csv_strict(spark, csv, RATINGS)
@@ -158,7 +180,7 @@ def test_writing_current_ratings_twice_and_merging_into_none(spark, data_root, s
     ratings.write_current_ratings(r, twice)
     assert normalise(ratings.read_current_ratings(spark, twice).collect()) == want
     ratings.write_current_ratings(r.limit(0), empty)
-    assert ratings.merge_into_current_ratings(spark, empty, r) is True
+    assert ratings.merge_into_current_ratings(spark, empty, r) > 0
     assert normalise(ratings.read_current_ratings(spark, empty).collect()) == want
 
 
