@@ -37,7 +37,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from marquee.lineage import land
 from marquee.llm.shingles import shingle_sets
 from marquee.llm.sketches import band_keys, sketch
-from marquee.llm.tables import read_table
+from marquee.llm.tables import read_table, return_memory, returning_memory
 from marquee.operators.graph import connected_components, undirected
 
 BANDS, WIDTH = 38, 5  # sets of similarity 0.8 share no band once in 3 million pairs
@@ -64,6 +64,7 @@ def sketched(docs: DataFrame, size: int) -> DataFrame:
     )
     arrow = to_arrow_schema(schema)
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -120,6 +121,7 @@ def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFram
     few sets meet. The order needs no exact counts, only the same ones for all.
     """
 
+    @returning_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TALLIES, np.int64)
         for batch in batches:
@@ -133,6 +135,7 @@ def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFram
     counts[tallied["at"].to_numpy(np.int64)] = tallied["n"].to_numpy(np.int64)
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
+    @returning_memory
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, components = (batch.column(i).to_numpy() for i in (0, 1))
@@ -199,6 +202,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, size: int, percent: int, margi
         for x, y in zip(sets[: len(a)], sets[len(a) :]):
             common = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * common >= percent * (len(x) + len(y) - common))
+        return_memory()
         return pd.Series(out, dtype=bool)
 
     def with_column(pairs: DataFrame, name: str) -> DataFrame:

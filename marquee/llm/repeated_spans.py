@@ -28,14 +28,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marquee.lineage import land
 from marquee.llm.shingles import mixed
-from marquee.llm.tables import read_table
+from marquee.llm.tables import read_table, returning_memory
 
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM  # an anchor lies up to this many bytes into a string
@@ -241,6 +241,7 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, keep: list[str] | None) ->
         docs[text].alias("text"),
     )
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -289,6 +290,7 @@ def cut_repeats(
     entry = "shard bigint, block bigint, around binary, left binary, right binary, ids binary"
     answer = "block bigint, shard bigint, answers binary"
 
+    @returning_memory
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in ((b.as_py(), d) for batch in batches for b, d in zip(batch["block"], batch["docs"])):
             own = Findings(_open(data))
@@ -323,6 +325,7 @@ def cut_repeats(
         own.learn(shards, {a["shard"]: a["answers"] for a in batch["found"][i].as_py() or []})
         return own
 
+    @returning_memory
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -333,6 +336,7 @@ def cut_repeats(
     result = T.StructType([row_type, *T.StructType.fromDDL("n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary").fields])
     fields = to_arrow_schema(result)
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -355,9 +359,9 @@ def cut_repeats(
     answers = blocks.select("block", "docs").mapInArrow(index, entry).groupBy("shard").applyInArrow(consult, answer)
     by_block = land(answers, "span-answers").groupBy("block").agg(F.collect_list(F.struct("shard", "answers")).alias("found"))
     known = blocks.select("block", "docs").join(by_block, "block", "left")
-    at_edges = land(known.mapInArrow(edges, "string bigint, block bigint, id bigint"), "edge-strings")
-    smallest = at_edges.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    repeated = at_edges.join(smallest.select("string", "first"), "string").where("first < id")
+    at_edges = known.mapInArrow(edges, "string bigint, block bigint, id bigint")
+    first = F.min("id").over(Window.partitionBy("string"))  # a string has one row per block at most
+    repeated = at_edges.withColumn("first", first).where("first < id")
     by_edge = repeated.groupBy("block").agg(F.collect_list(F.struct("string", "first")).alias("repeated"))
     return known.join(by_edge, "block", "left").mapInArrow(cut, result)
 

@@ -12,6 +12,7 @@ _IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _CODES = np.random.default_rng(2024).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 20
+_KEPT = 1 << 21  # powers that stay in memory between calls
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -25,6 +26,9 @@ class _Powers:
     """Powers of the base and of its inverse, modulo 2**64."""
 
     def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
     def reach(self, n: int) -> None:
@@ -47,6 +51,8 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(~inside[1:] & inside[:-1]) + 1
     sums = np.cumsum(_CODES[data] * _POWERS.up[: len(data)], dtype=np.uint64)
     hashes = mixed((sums[ends - 1] - sums[starts - 1]) * _POWERS.down[starts])
+    if len(data) > _KEPT:
+        _POWERS.forget()
     limits = np.cumsum([len(f) + 1 for f in folded])
     return hashes, np.diff(np.searchsorted(starts, limits, "right"), prepend=0)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)  # of the GNU C library
+
+
+def return_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Python workers outlive their tasks, and those of earlier stages wait beside
+    the present ones, so what they hold on to adds up.
+    """
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
+def returning_memory(run: Callable) -> Callable:
+    """``run``, a function from batches to batches, with :func:`return_memory` at its end."""
+
+    @wraps(run)
+    def wrapped(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            return_memory()
+
+    return wrapped
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -37,6 +65,7 @@ def map_texts(
     schema = T.StructType([packed.schema["row"], *made.fields])
     fields = list(to_arrow_schema(made))
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:

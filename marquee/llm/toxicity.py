@@ -30,7 +30,6 @@ from marquee.lineage import land
 from marquee.llm.tables import map_texts, read_table
 
 SAMPLE_PER_CLASS = 20_000  # labelled documents learned from, at most, of each class
-CANDIDATES = 200_000  # word beginnings considered as insult stems, at most
 LEAST_DOCUMENTS = 8  # toxic documents a stem must occur in; one in 100 where that is more
 LEAST_LOG_ODDS = 2.5
 STEM_LENGTHS = range(3, 13)
@@ -170,7 +169,7 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
         return {}
     least = max(LEAST_DOCUMENTS, toxic // 100)
     often = _documents_with(labelled.where("toxic = 1"), None).where(F.col("n") >= least)
-    among = {r.stem: r.n for r in often.orderBy(F.desc("n"), "stem").limit(CANDIDATES).collect()}
+    among = {r.stem: r.n for r in often.collect()}  # few, as each is in one toxic document of 100
     rare = {r.stem: r.n for r in _documents_with(labelled.where("toxic = 0"), set(among)).collect()}
     odds = {s: float(np.log((n + 0.1) / toxic) - np.log((rare.get(s, 0) + 1.0) / clean)) for s, n in among.items()}
     telling = {s: v for s, v in odds.items() if v >= LEAST_LOG_ODDS}
@@ -224,14 +223,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled = land(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-sample")
     stems = learn_stems(land(without_copies(labelled), "toxicity-stems"))
     if not stems:
-        return ToxicityModel({}, [1.0, 1.5, 0.2, 0.2, 1.5, -3.0])
+        return ToxicityModel({}, [1.0, 1.5, 0.2, 0.2, 2.4, -2.4])
 
     def make():
         grammar = Grammar(stems)
         return lambda texts: [[grammar.features(t) for t in texts]]
 
     rows = map_texts(labelled, "text", ["toxic"], make, "x array<double>").select("row.toxic", "x").toPandas()
-    return ToxicityModel(stems, fit_logistic(np.array(rows.x.tolist()), rows.toxic.to_numpy(float)))
+    weights = fit_logistic(np.array(rows.x.tolist()), rows.toxic.to_numpy(float))
+    # A class of which only a sample was learned from is as much more frequent than it looked.
+    left_out = {r.toxic: max(1.0, r["count"] / SAMPLE_PER_CLASS) for r in known.groupBy("toxic").count().collect()}
+    weights[-1] += np.log(left_out[1] / left_out[0])
+    return ToxicityModel(stems, weights)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
