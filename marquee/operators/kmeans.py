@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_PASSES = 100
-STABLE_SHARE = 0.01  # of the rows may still prefer another centre at the end
+STABLE_SHARE = 0.02  # of the rows may still prefer another centre at the end
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
