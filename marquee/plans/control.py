@@ -25,6 +25,8 @@ from marquee.sources.tables import read_control_lines, read_post_feed
 
 # Width of the time buckets that cut the gate's scan: one hour.
 DEFAULT_BUCKET_SECONDS = 3600
+# How long an open language may be without posts: ten minutes.
+DEFAULT_SILENCE_SECONDS = 600
 # Parts into which the posts of a language and bucket are dealt.
 GATE_PARTS = 8
 
@@ -74,17 +76,17 @@ def language_gate_intervals(lines: DataFrame) -> DataFrame:
     return runs.select("lang", F.col("arrived_at").alias("open_from"), "open_to")
 
 
-def bucket_openings(cmds: DataFrame, last_bucket: Column) -> DataFrame:
-    """``lang, _b``: the time buckets at whose start a language is open.
+def bucket_openings(cmds: DataFrame, buckets: Column) -> DataFrame:
+    """``lang, _b``: those of the time ``buckets`` (an array) at whose start a language is open.
 
     ``cmds`` carries each command's bucket as ``_b``. The last command of a
-    bucket holds until the language's next bucket with a command, or until
-    ``last_bucket``.
+    bucket holds until the language's next bucket with a command.
     """
     closing = cmds.groupBy("lang", "_b").agg(F.max_by("enabled", F.struct("arrived_at", "seq", "pos")).alias("enabled"))
     until = F.lead("_b").over(Window.partitionBy("lang").orderBy("_b"))
-    held = closing.withColumn("_until", F.coalesce(until, last_bucket)).where(F.col("enabled") & (F.col("_b") < F.col("_until")))
-    return held.select("lang", F.explode(F.sequence(F.col("_b") + 1, F.col("_until"))).alias("_b"))
+    held = closing.withColumns({"_until": until, "_all": buckets}).where("enabled")
+    later = lambda b: (b > F.col("_b")) & (F.col("_until").isNull() | (b <= F.col("_until")))
+    return held.select("lang", F.explode(F.filter("_all", later)).alias("_b"))
 
 
 def gate_posts(
@@ -100,8 +102,8 @@ def gate_posts(
     commands are scanned together in order, each post taking the flag of the
     command before it. The scan is cut by language, time bucket and a hash of
     the post, so no language or hour is one task's work; every part gets the
-    bucket's commands and the flag the bucket starts with. Posts without a
-    stamp do not pass. With ``strict`` a malformed command fails the job.
+    bucket's commands and the flag the bucket starts with. Hours without posts
+    cost nothing. Posts without a stamp do not pass. With ``strict`` a malformed command fails the job.
     """
     post_cols = post_cols or []
     bucket = bucket_of(micros("arrived_at"), bucket_seconds * 1_000_000)
@@ -110,8 +112,8 @@ def gate_posts(
         {"_b": bucket, "_part": F.pmod(F.xxhash64("seq"), F.lit(GATE_PARTS)).cast("int"), "_is_post": F.lit(True)}
     )
     cmds = parse_commands(lines, strict).where("arrived_at is not null").withColumn("_b", bucket)
-    last_bucket = bucket_of(F.unix_micros(feed.select(F.max("arrived_at")).scalar()), bucket_seconds * 1_000_000)
-    openings = bucket_openings(cmds, last_bucket).withColumn("enabled", F.lit(True))
+    with_posts = feed.select(F.collect_set(bucket)).scalar()
+    openings = bucket_openings(cmds, with_posts).withColumn("enabled", F.lit(True))
     flags = cmds.select("seq", "arrived_at", "lang", "_b", "pos", "enabled").unionByName(openings, allowMissingColumns=True)
     flags = flags.withColumns(
         {"_part": F.explode(F.sequence(F.lit(0), F.lit(GATE_PARTS - 1))), "_is_post": F.lit(False)}
@@ -123,6 +125,34 @@ def gate_posts(
     return scanned.where("_is_post").select("seq", "arrived_at", "lang", *post_cols, "passed")
 
 
+def silent_languages(feed: DataFrame, lines: DataFrame, span_seconds: int = DEFAULT_SILENCE_SECONDS) -> DataFrame:
+    """Silences of open languages: ``lang, silent_from``.
+
+    An open language waits from its opening and from each of its posts. A wait
+    is a silence when neither a post nor a closing command follows within
+    ``span``, and time has gone on for as long. Stamps are first reduced to the
+    first and last of each slice as wide as ``span``: no silence begins and
+    ends within one, so a busy language is a short list.
+    """
+    span = span_seconds * 1_000_000
+    at = lambda c: micros(c).alias("at")
+    runs = language_gate_intervals(lines)
+    lasting = F.col("open_to").isNull() | (F.col("open_to") > F.col("open_from"))
+    events = (
+        gate_posts(feed, lines).where("passed").select("lang", at("arrived_at"), F.lit(True).alias("waits"))
+        .unionByName(runs.select("lang", at("open_from"), lasting.alias("waits")))
+        .unionByName(runs.where("open_to IS NOT NULL").select("lang", at("open_to"), F.lit(False).alias("waits")))
+    )
+    slices = events.groupBy("lang", bucket_of(F.col("at"), span).alias("slice")).agg(
+        F.min("at").alias("first"), F.max(F.struct("at", "waits")).alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy("lang").orderBy("slice"))
+    newest = F.greatest(*[df.select(F.max(micros("arrived_at"))).scalar() for df in (feed, lines)])
+    until = F.least(F.coalesce(following, newest), newest)
+    silent = slices.withColumn("until", until).where(F.col("last.waits") & (F.col("until") - F.col("last.at") >= span))
+    return silent.select("lang", F.timestamp_micros("last.at").alias("silent_from"))
+
+
 def gate_decisions(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Every post row with whether the gate lets it through: ``seq, lang, passed``."""
     return gate_posts(feed, lines).select("seq", "lang", "passed")
@@ -188,6 +218,10 @@ def gate_decisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return gate_decisions(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))
 
 
+def silent_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silent_languages(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))
+
+
 def controlled_hashtags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return controlled_hashtags(read_post_feed(spark, base_dir), read_control_lines(spark, base_dir))
 

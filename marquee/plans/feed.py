@@ -23,7 +23,7 @@ from marquee.functions.arrays import ordered_pairs
 from marquee.lineage import land, new_folder
 from marquee.functions.posts import landed_posts, parse_feed, posts, tag_occurrences
 from marquee.functions.render import render_post
-from marquee.operators.buckets import peak_counts, running_max_before, sessions
+from marquee.operators.buckets import micros, peak_counts, running_max_before, sessions
 from marquee.operators.graph import connected_components, undirected
 from marquee.operators.relational import filter_equals
 from marquee.operators.sketches import approx_distinct, heavy_hitters
@@ -41,6 +41,8 @@ DEFAULT_TOP_K = 3
 DEFAULT_PHI = 0.001
 DEFAULT_BURST_GAP_SECONDS = 600
 DEFAULT_LATE_SECONDS = 600
+# How far apart a post and its deletion notice may be stamped: seven days.
+DEFAULT_KEEP_SECONDS = 7 * 86400
 # Posts within a span that make a flood.
 DEFAULT_FLOOD = 5
 DEFAULT_FLOOD_SECONDS = 600
@@ -140,6 +142,37 @@ def read_post_table(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("seq").isNotNull()).select("seq", "post_id", "lang", "text")
 
 
+def deletions_and_posts(feed: DataFrame) -> DataFrame:
+    """Posts and the deletion notices that name them: ``post_id, arrived_at, is_notice``."""
+    p = posts(feed, fields=("post_id", "is_delete", "deleted_id"))
+    named = F.when(F.col("is_delete"), F.col("deleted_id")).otherwise(F.col("post_id"))
+    return p.select(named.alias("post_id"), "arrived_at", F.col("is_delete").alias("is_notice")).where(F.col("post_id").isNotNull())
+
+
+def post_lifetimes(feed: DataFrame, keep_seconds: int = DEFAULT_KEEP_SECONDS) -> DataFrame:
+    """How long each deleted post had stood: ``post_id, deleted_at, posted_at, stood_seconds``.
+
+    The earliest notice of an id counts, and the earliest post stamped at most
+    ``keep`` before or after it; ids whose post is not known have no ``posted_at``.
+    """
+    events = deletions_and_posts(feed).withColumn("at", micros("arrived_at"))
+    deleted = events.where("is_notice").groupBy("post_id").agg(F.min("at").alias("deleted"))
+    stamps = events.where("NOT is_notice").select("post_id", "at").join(deleted, "post_id")
+    near = stamps.where(F.abs(F.col("at") - F.col("deleted")) <= keep_seconds * 1_000_000)
+    posted = near.groupBy("post_id").agg(F.min("at").alias("posted"))
+    return lifetimes(deleted.join(posted, "post_id", "left"))
+
+
+def lifetimes(found: DataFrame) -> DataFrame:
+    """The report on ``post_id, deleted, posted``, both in microseconds."""
+    return found.select(
+        "post_id",
+        F.timestamp_micros("deleted").alias("deleted_at"),
+        F.timestamp_micros("posted").alias("posted_at"),
+        ((F.col("deleted") - F.col("posted")) / 1_000_000).alias("stood_seconds"),
+    )
+
+
 def dedup_post_feed(feed: DataFrame) -> DataFrame:
     """The feed with redeliveries dropped: one row per seq (copies are equal)."""
     return feed.dropDuplicates(["seq"]).select("seq", "arrived_at", "payload")
@@ -537,6 +570,10 @@ def feed_volume_per_language_minute_job(spark: SparkSession, base_dir: str) -> D
     return feed_volume_per_language_minute(read_post_feed(spark, base_dir))
 
 
+def post_lifetimes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return post_lifetimes(read_post_feed(spark, base_dir))
+
+
 def posting_floods_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return posting_floods(read_post_feed(spark, base_dir))
 

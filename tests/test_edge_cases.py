@@ -9,8 +9,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.functions.controls import parse_commands
 from marquee.plans import catalogue, control, feed, ratings
 from marquee.sources.csv import read_csv_lenient, read_csv_strict
 
@@ -291,3 +293,14 @@ def test_text_after_a_complete_object_makes_a_record_bad(spark):
     rows = [(i, None, p) for i, p in enumerate(payloads)]
     parsed = parse_feed(spark.createDataFrame(rows, "seq bigint, arrived_at timestamp, payload string"), fields=("lang",))
     assert [r.is_object for r in parsed.orderBy("seq").collect()] == [True, False, False, True, True, False]
+
+
+def test_a_post_far_in_the_future_costs_the_gate_no_more(spark):
+    """Invented posts and commands, centuries apart."""
+    stamp = lambda s: dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
+    posts = [(1, stamp("2026-05-04 10:00"), '{"lang": "en"}'), (2, stamp("2400-01-01 00:30"), '{"lang": "en"}'), (3, stamp("2400-01-01 00:30"), '{"lang": "es"}')]
+    lines = [(1, stamp("2026-05-04 09:00"), "en=true,es=true"), (2, stamp("2026-05-05 09:00"), "es=false")]
+    feed, commands = spark.createDataFrame(posts, schemas.POST_FEED), spark.createDataFrame(lines, schemas.CONTROL_LINES)
+    assert {r.seq: r.passed for r in control.gate_decisions(feed, commands).collect()} == {1: True, 2: True, 3: False}
+    cmds = parse_commands(commands).withColumn("_b", F.lit(1))
+    assert control.bucket_openings(cmds, F.array(F.lit(1), F.lit(5), F.lit(10**7))).count() == 2

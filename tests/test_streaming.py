@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.plans import control, feed
 from marquee.sources.streams import read_control_stream, read_feed_stream, read_raw_feed_stream
 from marquee.sources.tables import read_control_lines, read_post_feed
-from marquee.streaming import gate, jobs
+from marquee.streaming import gate, jobs, timers
 from tests.compare import normalise
 from tests.streaming_support import heartbeat, split_at, write_chunk
 
@@ -271,3 +272,47 @@ def test_raw_lines_land_once_whatever_their_files(spark, scratch_dir, feed_table
     rows = spark.read.parquet(out).collect()
     assert sorted(r.payload for r in rows) == sorted(x for line in lines for x in re.split("\r\n|\r|\n", line) if x)
     assert all(r.arrived_at >= started for r in rows)
+
+
+def test_lifetimes_of_deleted_posts_equal_batch(spark, scratch_dir, feed_table):
+    keep = 2 * 3600
+    streamed = _replay(spark, scratch_dir, feed_table, lambda s: timers.post_lifetimes_stream(s, keep))
+    batch = feed.post_lifetimes(feed_table, keep).collect()
+    assert normalise(streamed.collect()) == normalise(batch)
+    assert any(r.posted_at for r in batch) and not all(r.posted_at for r in batch)
+
+
+def silences(posts, commands, newest, span):
+    """Plain Python over (stamp, lang) and (stamp, seq, pos, lang, enabled)."""
+    out = []
+    for lang in {c[3] for c in commands}:
+        events = sorted([(t, 0, s, p, e) for t, s, p, of, e in commands if of == lang] + [(t, 1, 0, 0, None) for t, of in posts if of == lang])
+        is_open, since = False, None
+        for t, kind, _, _, enabled in events:
+            if is_open and (kind or not enabled):
+                out += [(lang, since)] if t - since >= span else []
+                is_open, since = bool(kind), t
+            elif not is_open and enabled:
+                is_open, since = True, t
+        out += [(lang, since)] if is_open and newest - since >= span else []
+    return sorted(out)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_silent_languages_in_batch_and_as_a_stream(spark, scratch_dir, data_root, table_set):
+    base = os.path.join(data_root, table_set)
+    table, lines = read_post_feed(spark, base), read_control_lines(spark, base)
+    said = {(r.arrived_at, r.lang) for r in feed.parsed_posts(table).collect()}
+    commands = {(r.arrived_at, r.seq, r.pos, r.lang, r.enabled) for r in control.parse_controls(lines).collect()}
+    newest = max(r.arrived_at for df in (table, lines) for r in df.select("arrived_at").collect())
+    want = silences(said, commands, newest, dt.timedelta(minutes=10))
+    assert want and sorted(map(tuple, control.silent_languages(table, lines).collect())) == want
+    src, commanded, out, ckpt = (os.path.join(scratch_dir, n) for n in ("posts", "commands", "out", "ckpt"))
+    cut, _ = _midpoint(table)
+    last = heartbeat(spark, newest).withColumn("arrived_at", F.lit(newest) + F.expr("INTERVAL 10 MINUTES"))
+    for part, (some, of) in enumerate(zip(split_at(table, cut), split_at(lines, cut))):
+        write_chunk(some if part == 0 else some.unionByName(last), src, f"part-{part}")
+        write_chunk(of, commanded, f"part-{part}")
+        streams = read_feed_stream(spark, src), read_control_stream(spark, commanded)
+        jobs.start_append(timers.silent_languages_stream(*streams), out, ckpt, available_now=True).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == want
