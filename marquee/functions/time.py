@@ -17,8 +17,3 @@ def utc_year_from_epoch_seconds(seconds: Column | str) -> Column:
     s = F.col(seconds) if isinstance(seconds, str) else seconds
     days = F.floor(s / F.lit(_SECONDS_PER_DAY)).cast("int")
     return F.year(F.date_from_unix_date(days))
-
-
-def window_end(window_col: str = "window") -> Column:
-    """Exclusive end of a time window struct."""
-    return F.col(f"{window_col}.end")

@@ -29,16 +29,6 @@ def approx_distinct(df: DataFrame, keys: Sequence[str | Column], item: str, out:
     return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias(out))
 
 
-def approx_median(
-    df: DataFrame, keys: Sequence[str], value: str, out: str, accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Per key: ``n`` and an approximate median of ``value`` (Greenwald-Khanna sketch)."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, 0.5, accuracy).alias(out),
-    )
-
-
 def heavy_hitters(df: DataFrame, item: str, phi: float, out: str = "n_est") -> DataFrame:
     """Items making up at least a ``phi`` share of all rows, with their counts.
 

@@ -24,6 +24,7 @@ from marquee.operators.latest import latest_per_key, merge_latest
 from marquee.operators.relational import (
     attach_titles,
     count_and_sum,
+    mean_by,
     mean_with_support,
     score_band,
     top_k,
@@ -76,7 +77,7 @@ def all_genre_average_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame
 
 def genre_mean_of_movie_means(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per first-listed genre, the unweighted mean of its rated catalogue rows' movie means."""
-    per_movie = ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+    per_movie = mean_by(ratings, ["movie_id"], "rating", "movie_mean")
     joined = _movie_genre(movies).join(per_movie, "movie_id")
     return joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n_movies"), F.avg("movie_mean").alias("avg_rating")
