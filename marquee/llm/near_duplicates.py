@@ -23,6 +23,7 @@ copies is:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +45,7 @@ BANDS, WIDTH = 38, 5  # sets of similarity 0.8 share no band once in 3 million p
 CROWDED = 24  # sets in a band beyond which leaders are elected
 LEADERS = 3
 MARGIN = 0.12  # four standard deviations of a similarity estimated from the sketches
+SIZE_STEP = 1.02  # ratio between classes of set sizes
 TALLIES = 1 << 20  # counters that tell rare shingles from frequent ones
 
 
@@ -119,6 +121,10 @@ def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFram
     order, the first that two similar sets have in common stands near the start
     of both: so many must follow it. Rare shingles come first in that order, so
     few sets meet. The order needs no exact counts, only the same ones for all.
+
+    What two sets have in common stands at or after that shingle in both. So its
+    place in a set limits how large the other set may be (``most``), and sets meet
+    only by classes of size that both allow.
     """
 
     @returning_memory
@@ -142,8 +148,7 @@ def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFram
             for first, part in shingle_sets(batch.column(2).to_pylist(), size):
                 own, sizes = slice(first, first + len(part)), np.array([len(s) for s in part], np.int64)
                 lengths = sizes - -(-percent * sizes // 100) + 1
-                # The smaller set of a pair has a larger share of itself in common, so fewer suffice.
-                short = sizes - -(-2 * percent * sizes // (100 + percent)) + 1
+                left = np.concatenate([n - np.arange(k) for n, k in zip(sizes, lengths)])
                 starts = []
                 for s, length in zip(part, lengths):
                     order = np.lexsort((s, shared.value[(s % np.uint64(TALLIES)).astype(np.int64)]))
@@ -154,30 +159,48 @@ def _sharing_rare_shingles(sets: DataFrame, size: int, percent: int) -> DataFram
                         "node": np.repeat(nodes[own], lengths),
                         "component": np.repeat(components[own], lengths),
                         "n": np.repeat(sizes, lengths),
-                        "early": np.concatenate([np.arange(k) < m for k, m in zip(lengths, short)]),
+                        "most": (100 + percent) * left // percent - np.repeat(sizes, lengths),
                     }
                 )
 
-    schema = "shingle bigint, node bigint, component bigint, n bigint, early boolean"
+    schema = "shingle bigint, node bigint, component bigint, n bigint, most bigint"
     starts = land(sets.select("node", "component", "text").mapInArrow(rarest, schema), "rare-shingles")
     # ``usual`` is mostly the component of most sets that have the shingle; these need not meet each other.
     lists = starts.groupBy("shingle").agg(
         F.min("component").alias("low"),
         F.max("component").alias("high"),
-        F.max("early").alias("met"),
+        F.max(F.col("most") >= F.col("n")).alias("met"),
         F.max_by("component", F.xxhash64("node")).alias("usual"),
     )
     places = starts.join(lists.where("low < high and met").select("shingle", "usual"), "shingle")
     other = F.col("component") != F.col("usual")
-    smaller = places.where("early").select(
+    size_class = lambda n: F.floor(F.log(n.cast("double")) / math.log(SIZE_STEP))
+    n, most = F.col("n"), F.col("most")
+    smaller = (
+        places.where(most >= n)
+        .withColumn("other", F.explode(F.when(other, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+        .select(
+            "shingle",
+            "other",
+            size_class(n).alias("small_class"),
+            F.explode(F.sequence(size_class(n), size_class(most))).alias("class"),
+            *[F.col(c).alias(f"small_{c}") for c in ("node", "n", "most", "component")],
+        )
+    )
+    larger = places.select(
         "shingle",
-        F.explode(F.when(other, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("other"),
-        *[F.col(c).alias(f"small_{c}") for c in ("node", "n", "component")],
+        other.alias("other"),
+        F.explode(F.sequence(size_class(F.ceil(percent * n / 100)), size_class(F.least(n, most)))).alias("small_class"),
+        size_class(n).alias("class"),
+        "node",
+        "n",
+        "most",
+        "component",
     )
-    larger = places.select("shingle", other.alias("other"), "node", "n", "component")
+    fits = F.col("small_n").between(F.ceil(percent * n / 100), F.least(n, most)) & (n <= F.col("small_most"))
     return (
-        smaller.join(larger, ["shingle", "other"])
-        .where((F.col("small_component") != F.col("component")) & (F.col("small_n") <= F.col("n")) & _similar_size("small_n", "n"))
+        smaller.join(larger, ["shingle", "other", "small_class", "class"])
+        .where((F.col("small_component") != F.col("component")) & fits)
         .select(F.least("node", "small_node").alias("a"), F.greatest("node", "small_node").alias("b"))
         .distinct()
     )
