@@ -14,8 +14,7 @@ copies is:
   joins nearly all copies;
 * then, where a band still holds several components, sets of different ones
   meet: all of them in a band of few sets, in a crowded one each set and about
-  ``LEADERS`` randomly elected ones, other ones in every band. Crowded bands
-  elect anew until an election joins no further components;
+  ``LEADERS`` randomly elected ones, other ones in every band;
 * what is still apart in crowded bands, such as many texts on one template, is
   searched exactly: two similar sets share one of their rarest shingles.
 """
@@ -98,9 +97,16 @@ def _stars(places: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _elected(places: DataFrame, election: int) -> DataFrame:
+def _apart(places: DataFrame, components: DataFrame) -> DataFrame:
+    """The places of bands that hold sets of several components, with each set's ``component``."""
+    joined = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spans = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return joined.join(spans.where("low < high").select("band"), "band", "left_semi")
+
+
+def _elected(places: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of sets that share a band but no component: all of them, or in crowded bands those with leaders."""
-    draw = F.pmod(F.xxhash64("node", "band", F.lit(election)), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("node", "band"), F.lit(1 << 30)) / float(1 << 30)
     leads = (F.col("crowd") <= CROWDED) | (draw < F.lit(float(LEADERS)) / F.col("crowd"))
     leaders = places.where(leads).select("band", *[F.col(c).alias(f"lead_{c}") for c in ("node", "n", "component")])
     # Two leaders meet twice; this keeps one of the two pairs.
@@ -269,20 +275,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         edges = undirected(links, "a", "b")
         return connected_components(edges.select(F.col("src").alias("node")), edges)
 
-    links, election = _links(_stars(places), sketches, size, percent), 0
-    while True:
-        components = joined_by(links)
-        open_bands = places if election == 0 else places.where(F.col("crowd") > CROWDED)
-        joined = open_bands.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = joined.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        election += 1
-        apart = joined.join(mixed.where("low < high").select("band"), "band", "left_semi")
-        found = _links(_elected(apart, election), sketches, size, percent)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-
-    rest = apart.where(F.col("crowd") > CROWDED).select("node", "component").distinct()
+    links = _links(_stars(places), sketches, size, percent)
+    found = _links(_elected(_apart(places, joined_by(links))), sketches, size, percent)
+    links = links.unionByName(found)
+    components = joined_by(links)
+
+    rest = _apart(places.where(F.col("crowd") > CROWDED), components).select("node", "component").distinct()
     rest = land(rest.join(sketches.select(F.col("row_id").alias("node"), "text"), "node"), "sets-apart")
     if not rest.isEmpty():
         found = _links(_sharing_rare_shingles(rest, size, percent), sketches, size, percent, 2 * MARGIN)
