@@ -1,8 +1,8 @@
 """Streaming jobs that wait for something: deleted posts that find their post, languages that fall silent.
 
-Both keep a small state per key and set event-time timers, so a result comes
-when the watermark shows that nothing can change it any more, without waiting
-for another row of its key. The state is checkpointed: a restarted query
+Both keep a state per language or group of posts and set event-time timers, so
+a result comes when the watermark shows that nothing can change it any more,
+without waiting for another row. The state is checkpointed: a restarted query
 reports each result once. Stamps are microseconds since the epoch.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,48 +33,65 @@ def _wake(state: GroupState, at: int) -> None:
     state.setTimeoutTimestamp(max(at // 1000, state.getCurrentWatermarkMs() + 1))
 
 
-def post_lifetimes_stream(feed_stream: DataFrame, keep_seconds: int = DEFAULT_KEEP_SECONDS, delay: str = "10 minutes") -> DataFrame:
+def post_lifetimes_stream(
+    feed_stream: DataFrame, keep_seconds: int = DEFAULT_KEEP_SECONDS, delay: str = "10 minutes", groups: int = 1024
+) -> DataFrame:
     """How long each deleted post had stood, reported once per id (see ``plans.feed.post_lifetimes``).
 
     A known post is reported as soon as the watermark has passed it and its
     notice; an unknown one when none can come any more. Posts are forgotten
     after ``keep``; of a reported id only the fact is remembered.
+
+    Ids are dealt to ``groups`` by hash, and all ids of a group are settled in
+    one call, as a call costs far more than an id. A restart needs the same
+    number.
     """
     keep = keep_seconds * 1_000_000
+    post, notice, told = range(3)
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        posted, deleted, reported = state.get if state.exists else ([], None, False)
-        rows = _rows(chunks)
-        if reported:
-            return
-        if rows is not None:
-            notices = rows.at_micros[rows.is_notice]
-            posted = sorted({*posted, *rows.at_micros[~rows.is_notice].tolist()})
-            deleted = min([x for x in (deleted, *notices.tolist()) if x is not None], default=None)
+        held = [np.array(state.get, np.int64).reshape(3, -1).T] if state.exists else []
+        held += [c[["post_id", "at_micros", "is_notice"]].astype("int64").to_numpy() for c in chunks]
+        ids, at, kind = np.unique(np.concatenate(held), axis=0).T  # in order of id and stamp
         watermark = state.getCurrentWatermarkMs() * 1000
-        if deleted is None:
-            posted = [p for p in posted if p + keep >= watermark]
-            if posted:
-                state.update((posted, None, False))
-                _wake(state, posted[0] + keep)
-            else:
-                state.remove()
-            return
-        near = [p for p in posted if abs(p - deleted) <= keep]
-        settled = max(deleted, near[0]) if near else deleted + keep
-        if watermark > settled:
-            state.update(([], deleted, True))
-            found = pd.array([near[0] if near else None], "Int64")
-            yield pd.DataFrame({"post_id": [key[0]], "deleted": [deleted], "posted": found})
+        reported = ids[kind == told]
+        is_open = ~np.isin(ids, reported)
+        posts, stamps = ids[is_open & (kind == post)], at[is_open & (kind == post)]
+        named, first = np.unique(ids[is_open & (kind == notice)], return_index=True)
+        deleted = at[is_open & (kind == notice)][first]
+
+        of = np.searchsorted(named, posts)  # each post's notice, if it has one
+        has_notice = np.isin(posts, named)
+        near = has_notice.copy()
+        near[has_notice] = np.abs(stamps[has_notice] - deleted[of[has_notice]]) <= keep
+        found, first = np.unique(of[near], return_index=True)
+        settled, known = deleted + keep, np.isin(np.arange(len(named)), found)
+        posted = np.zeros(len(named), np.int64)
+        posted[found] = stamps[near][first]
+        settled[known] = np.maximum(deleted, posted)[known]
+        done = settled < watermark
+
+        stays = (near | (stamps + keep >= watermark)) & ~np.isin(posts, named[done])
+        reported = np.concatenate([reported, named[done]])
+        parts = [(posts[stays], stamps[stays], post), (named[~done], deleted[~done], notice), (reported, np.zeros_like(reported), told)]
+        kinds = np.repeat([kind for *_, kind in parts], [len(ids) for ids, *_ in parts])
+        if len(kinds):
+            state.update((*[np.concatenate(column).tolist() for column in list(zip(*parts))[:2]], kinds.tolist()))
         else:
-            state.update((near, deleted, False))
-            _wake(state, settled)
-
-    events = deletions_and_posts(feed_stream.withWatermark("arrived_at", delay))
-    found = events.withColumn("at_micros", micros("arrived_at")).groupBy("post_id").applyInPandasWithState(
+            state.remove()
+        waits = np.concatenate([settled[~done], stamps[stays & ~has_notice] + keep])
+        if len(waits):
+            _wake(state, int(waits.min()))
+        if done.any():
+            found = pd.Series(posted[done], dtype="Int64").where(known[done])
+            yield pd.DataFrame({"post_id": named[done], "deleted": deleted[done], "posted": found})
+
+    events = deletions_and_posts(feed_stream.withWatermark("arrived_at", delay)).withColumn("at_micros", micros("arrived_at"))
+    dealt = events.withColumn("group", F.pmod(F.xxhash64("post_id"), F.lit(groups)))
+    found = dealt.groupBy("group").applyInPandasWithState(
         step,
         "post_id bigint, deleted bigint, posted bigint",
-        "posted array<bigint>, deleted bigint, reported boolean",
+        "ids array<bigint>, stamps array<bigint>, kinds array<bigint>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )

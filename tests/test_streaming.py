@@ -282,6 +282,15 @@ def test_lifetimes_of_deleted_posts_equal_batch(spark, scratch_dir, feed_table):
     assert any(r.posted_at for r in batch) and not all(r.posted_at for r in batch)
 
 
+def test_lifetimes_settle_many_ids_in_one_call(spark, scratch_dir, feed_table):
+    src, out, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "out", "ckpt"))
+    write_chunk(feed_table, src, "part-1")
+    query = jobs.start_append(timers.post_lifetimes_stream(read_feed_stream(spark, src), groups=5), out, ckpt, available_now=True)
+    query.awaitTermination()
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert kept and 0 < max(kept) <= 5
+
+
 def silences(posts, commands, newest, span):
     """Plain Python over (stamp, lang) and (stamp, seq, pos, lang, enabled)."""
     out = []
