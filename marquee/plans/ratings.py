@@ -102,13 +102,13 @@ def genre_average_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def user_top_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each user's most-rated first-listed genre with its pair count and mean.
 
-    Ties go to the smallest genre. The log is first collapsed per (user,
-    movie); the join on movie id then relies on adaptive execution to split
+    Ties go to the smallest genre. Ratings meet at their user before they are
+    counted: a task then holds one entry per user and genre of its own, not
+    one per rating. The join on movie id relies on adaptive execution to split
     the partition of a hot movie.
     """
-    per_user_movie = count_and_sum(ratings, ["user_id", "movie_id"], "rating")
-    joined = per_user_movie.join(_movie_genre(movies), "movie_id")
-    per_genre = joined.groupBy("user_id", "genre").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    joined = ratings.join(_movie_genre(movies), "movie_id").select("user_id", "genre", "rating").repartition("user_id")
+    per_genre = count_and_sum(joined, ["user_id", "genre"], "rating")
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("genre"), (F.col("total") / F.col("n")).alias("avg")))
     return per_genre.groupBy("user_id").agg(best.alias("b")).select(
         "user_id",

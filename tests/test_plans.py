@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -80,3 +81,12 @@ def test_top_rated_movies_keeps_the_catalogue_scan_parallel(tables):
     movies, r, _, _ = tables
     text = plan(ratings.top_rated_movies(movies, r))
     assert "Coalesce" not in text and "rangepartitioning" not in text.lower()
+
+
+@pytest.mark.parametrize("job", [ratings.user_top_genre])
+def test_genre_counts_per_user_hold_no_entry_per_rating(tables, job):
+    """An aggregate by user and movie would hold nearly every rating of its task."""
+    movies, r, _, _ = tables
+    text = plan(job(movies, r))
+    assert re.search(r"keys=\[user_id#\d+L, genre", text)
+    assert not re.search(r"keys=\[user_id#\d+L, movie_id", text)
