@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from marquee.plans import catalogue, control, feed, ratings
+from marquee.plans import catalogue, control, feed, ratings, taste
 from marquee.sources.tables import read_control_lines, read_movies, read_post_feed, read_ratings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -83,7 +83,7 @@ def test_top_rated_movies_keeps_the_catalogue_scan_parallel(tables):
     assert "Coalesce" not in text and "rangepartitioning" not in text.lower()
 
 
-@pytest.mark.parametrize("job", [ratings.user_top_genre])
+@pytest.mark.parametrize("job", [ratings.user_top_genre, taste.user_genre_profiles])
 def test_genre_counts_per_user_hold_no_entry_per_rating(tables, job):
     """An aggregate by user and movie would hold nearly every rating of its task."""
     movies, r, _, _ = tables
