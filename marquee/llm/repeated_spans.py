@@ -13,8 +13,9 @@ every repeat while indexing one suffix in eighteen.
 2. Looking a block up in the family tells for each anchor whether its whole
    surroundings occur in an earlier document. Anchors that match an earlier
    one with other surroundings lie at the edge of a repeat; only for those are
-   the surroundings themselves compared, string by string. A string counts once
-   per block, so one that very many documents share is no large group.
+   the surroundings themselves compared, string by string, in shards by the
+   string's hash. A string counts once per block, so one that very many documents
+   share is no large group.
 3. The blocks are read once more to cut the spans. They are a bucketed table,
    so the findings are joined to them without moving any text.
 """
@@ -28,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,6 +43,7 @@ REACH = LENGTH - GRAM  # an anchor lies up to this many bytes into a string
 HALF = REACH // 2  # every string reaches this many bytes beyond its anchor on one side at least
 AROUND = REACH + LENGTH  # bytes of all strings that hold an anchor
 BLOCK_BYTES = 3 << 20
+PIECE = 1 << 18  # bytes whose hashes are in memory at once
 SHARD_BYTES = 16 << 20  # text per shard of the index
 LAST = np.iinfo(np.int64).max
 _GAP = b"\xff" * AROUND  # between texts; this byte occurs in no UTF-8 text
@@ -75,17 +77,24 @@ class Block:
 
         A string that holds the anchor also holds its near left or its near right.
         """
-        grams, size = _CODES[self.data], 1
+        whole = np.zeros(len(self.data) + 1, np.int32)  # 1 where a string of LENGTH bytes lies within one text
+        fits = self.sizes >= LENGTH
+        whole[self.starts[fits]] += 1
+        whole[self.starts[fits] + self.sizes[fits] - LENGTH + 1] -= 1
+        whole, end = np.cumsum(whole) > 0, len(self.data) - LENGTH + 1
+        parts = [self._anchors(whole, at, min(at + PIECE, end)) for at in range(REACH, end, PIECE)]
+        return tuple(np.concatenate(values) for values in zip(*parts))
+
+    def _anchors(self, whole: np.ndarray, first: int, end: int) -> tuple[np.ndarray, ...]:
+        """The anchors from position ``first`` up to ``end``."""
+        first -= REACH
+        grams, size = _CODES[self.data[first : end + LENGTH - 1]], 1
         while size < GRAM:
             grams, size = grams[:-size] * _power(size) + grams[size:], size * 2
         keys = mixed(grams)
         order = (keys >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         least = _windows(order, REACH + 1, np.minimum)
-        whole = np.zeros(len(least) + 1, np.int32)  # 1 where a string of LENGTH bytes lies within one text
-        fits = self.sizes >= LENGTH
-        whole[self.starts[fits]] += 1
-        whole[self.starts[fits] + self.sizes[fits] - LENGTH + 1] -= 1
-        least[np.cumsum(whole[:-1]) == 0] = 0
+        least[~whole[first : first + len(least)]] = 0
         at = np.flatnonzero(_windows(least, REACH + 1, np.maximum) == order[REACH : len(least)]) + REACH
         around, step = np.zeros(len(at), np.uint64), GRAM
         for k in [*range(0, AROUND - GRAM, step), AROUND - GRAM]:
@@ -94,7 +103,7 @@ class Block:
             (mixed((grams[a] * _power(GRAM) + grams[b]) * _power(GRAM) + grams[c]) >> np.uint64(32)).astype("<u4")
             for a, b, c in ((at - HALF, at - HALF + GRAM, at), (at, at + GRAM, at + HALF))
         )
-        return at, keys[at], mixed(around), left, right
+        return at + first, keys[at], mixed(around), left, right
 
     def removed(self, covered: np.ndarray) -> list[np.ndarray]:
         """For each text the (start, end) of its removed runs; ``covered`` holds the distinct starts of repeated strings."""
@@ -213,23 +222,42 @@ class Findings:
 
 def string_hashes(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of surroundings the hashes of its strings, and whether each string lies within one text."""
-    codes, gaps = _CODES[around], np.cumsum(around == 255, 1)
+    gaps = np.cumsum(around == 255, 1, np.uint8)
     out, within = np.empty((len(around), REACH + 1), np.uint64), np.empty((len(around), REACH + 1), bool)
     hashed = np.zeros(len(around), np.uint64)
     for k in range(LENGTH):
-        hashed = hashed * np.uint64(_BASE) + codes[:, k]
+        hashed = hashed * np.uint64(_BASE) + _CODES[around[:, k]]
     for k in range(REACH + 1):
         if k:
-            hashed = (hashed - codes[:, k - 1] * _power(LENGTH - 1)) * np.uint64(_BASE) + codes[:, k + LENGTH - 1]
+            hashed = (hashed - _CODES[around[:, k - 1]] * _power(LENGTH - 1)) * np.uint64(_BASE) + _CODES[around[:, k + LENGTH - 1]]
         out[:, k], within[:, k] = hashed, gaps[:, k + LENGTH - 1] == (gaps[:, k - 1] if k else 0)
     return out, within
 
 
+def packed(ids: np.ndarray) -> bytes:
+    """Ids as the smallest and the distances from it, in as few bytes each as the largest distance takes."""
+    low = ids.min()
+    above = (ids - low).view(np.uint64)
+    return low.tobytes() + above.astype(np.min_scalar_type(above.max())).tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` ids that :func:`packed` wrote."""
+    above = np.frombuffer(data, f"u{(len(data) - 8) // n}", offset=8)
+    return (above.astype(np.uint64) + np.frombuffer(data, np.uint64, 1)).view(np.int64)
+
+
+def split(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    """``values``, which belong to the entries of all ``parts`` one after another, by part."""
+    return np.split(values, np.cumsum([len(p) for p in parts])[:-1])
+
+
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     """Rows of a schema of ``bigint`` and ``binary`` columns."""
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
     fields = pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in schema.split(","))])
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
+    columns = zip(*rows) if rows else [[] for _ in fields]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
 
 def _blocks(docs: DataFrame, doc_id: str, text: str, keep: list[str] | None) -> DataFrame:
@@ -289,13 +317,15 @@ def cut_repeats(
     shards = int((blocks.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES) + 1
     entry = "shard bigint, block bigint, around binary, left binary, right binary, ids binary"
     answer = "block bigint, shard bigint, answers binary"
+    at_edge = "shard bigint, block bigint, strings binary, ids binary"
+    known_edge = "block bigint, strings binary, ids binary"
 
     @returning_memory
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data in ((b.as_py(), d) for batch in batches for b, d in zip(batch["block"], batch["docs"])):
             own = Findings(_open(data))
             rows = [
-                (s, block, *(values[p].tobytes() for values in (own.around, own.left, own.right, own.first)))
+                (s, block, *(values[p].tobytes() for values in (own.around, own.left, own.right)), packed(own.first[p]))
                 for s, p in own.shards(shards)
             ]
             if rows:
@@ -303,21 +333,20 @@ def cut_repeats(
 
     def consult(group: pa.Table) -> pa.Table:
         family = Family()
-        kinds = (np.uint64, "<u4", "<u4", np.int64)
-        columns = [[np.frombuffer(x, t) for x in group[c].to_pylist()] for c, t in zip(("around", "left", "right", "ids"), kinds)]
-        parts = list(zip(group["block"].to_pylist(), *columns))
-        for _, around, _, _, ids in parts:
-            family.add(around, ids)
-        _, distinct = np.unique(np.concatenate(columns[0]), return_index=True)
-        crowded = []  # near lefts and near rights with several surroundings
-        for side in columns[1:3]:
-            known = np.sort(np.concatenate(side)[distinct])
-            crowded.append(np.unique(known[1:][known[1:] == known[:-1]]))
-        out = []
-        for block, around, left, right, ids in parts:
-            flags = (family.first(around) < ids).astype(np.uint8)
-            flags |= np.isin(left, crowded[0]).astype(np.uint8) << 1 | np.isin(right, crowded[1]).astype(np.uint8) << 2
-            out.append((block, group["shard"][0].as_py(), flags.tobytes()))
+        around, left, right = (
+            [np.frombuffer(x, t) for x in group[c].to_pylist()] for c, t in (("around", np.uint64), ("left", "<u4"), ("right", "<u4"))
+        )
+        ids = [unpacked(data, len(own)) for data, own in zip(group["ids"].to_pylist(), around)]
+        for hashes, own in zip(around, ids):
+            family.add(hashes, own)
+        together = np.concatenate(around)
+        flags = (family.first(together) < np.concatenate(ids)).astype(np.uint8)
+        _, distinct = np.unique(together, return_index=True)
+        for flag, side in ((2, np.concatenate(left)), (4, np.concatenate(right))):
+            known = np.sort(side[distinct])  # near lefts or near rights; those with several surroundings repeat
+            flags[np.isin(side, known[1:][known[1:] == known[:-1]])] |= flag
+        shard = group["shard"][0].as_py()
+        out = [(block, shard, own.tobytes()) for block, own in zip(group["block"].to_pylist(), split(flags, around))]
         return pa.Table.from_batches([_batch(answer, out)])
 
     def informed(batch: pa.RecordBatch, i: int) -> Findings:
@@ -330,8 +359,29 @@ def cut_repeats(
         for batch in batches:
             for i in range(batch.num_rows):
                 strings, ids = informed(batch, i).smallest_at_edges()
-                block = np.full(len(ids), batch["block"][i].as_py())
-                yield pa.RecordBatch.from_pydict({"string": strings.view(np.int64), "block": block, "id": ids})
+                order = np.argsort(strings % np.uint64(shards), kind="stable")
+                strings, ids = strings[order], ids[order]
+                shard = (strings % np.uint64(shards)).astype(np.int64)
+                cuts, block = np.flatnonzero(np.diff(shard)) + 1, batch["block"][i].as_py()
+                rows = [
+                    (int(k[0]), block, own.tobytes(), packed(of))
+                    for k, own, of in zip(*(np.split(values, cuts) for values in (shard, strings, ids)))
+                    if len(own)
+                ]
+                if rows:
+                    yield _batch(at_edge, rows)
+
+    def compare(group: pa.Table) -> pa.Table:
+        strings = [np.frombuffer(x, np.uint64) for x in group["strings"].to_pylist()]
+        ids = np.concatenate([unpacked(data, len(own)) for data, own in zip(group["ids"].to_pylist(), strings)])
+        together = np.concatenate(strings)
+        known, smallest = smallest_ids(together, ids)
+        first = smallest[np.searchsorted(known, together)]
+        out = []
+        for block, own, low, again in zip(group["block"].to_pylist(), strings, split(first, strings), split(first < ids, strings)):
+            if again.any():
+                out.append((block, own[again].tobytes(), packed(low[again])))
+        return pa.Table.from_batches([_batch(known_edge, out)])
 
     result = T.StructType([row_type, *T.StructType.fromDDL("n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary").fields])
     fields = to_arrow_schema(result)
@@ -340,9 +390,11 @@ def cut_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                own, found = informed(batch, i), batch["repeated"].slice(i, 1).flatten()
-                strings, ids = (found.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                runs, kept = own.texts.removed(own.covered(strings.view(np.uint64), ids)), []
+                own, strings, ids = informed(batch, i), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for found in batch["repeated"][i].as_py() or []:
+                    strings.append(np.frombuffer(found["strings"], np.uint64))
+                    ids.append(unpacked(found["ids"], len(strings[-1])))
+                runs, kept = own.texts.removed(own.covered(np.concatenate(strings), np.concatenate(ids))), []
                 if whole_characters:
                     runs = [own.texts.narrowed(i, cuts) for i, cuts in enumerate(runs)]
                 for start, size, cuts in zip(own.texts.starts, own.texts.sizes, runs):
@@ -359,10 +411,8 @@ def cut_repeats(
     answers = blocks.select("block", "docs").mapInArrow(index, entry).groupBy("shard").applyInArrow(consult, answer)
     by_block = land(answers, "span-answers").groupBy("block").agg(F.collect_list(F.struct("shard", "answers")).alias("found"))
     known = blocks.select("block", "docs").join(by_block, "block", "left")
-    at_edges = known.mapInArrow(edges, "string bigint, block bigint, id bigint")
-    first = F.min("id").over(Window.partitionBy("string"))  # a string has one row per block at most
-    repeated = at_edges.withColumn("first", first).where("first < id")
-    by_edge = repeated.groupBy("block").agg(F.collect_list(F.struct("string", "first")).alias("repeated"))
+    repeated = known.mapInArrow(edges, at_edge).groupBy("shard").applyInArrow(compare, known_edge)
+    by_edge = repeated.groupBy("block").agg(F.collect_list(F.struct("strings", "ids")).alias("repeated"))
     return known.join(by_edge, "block", "left").mapInArrow(cut, result)
 
 

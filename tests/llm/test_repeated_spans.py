@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -84,3 +85,17 @@ def test_a_line_of_many_documents_counts_once_per_block():
 
 def test_no_documents(spark):
     assert rs.cut_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_packed_ids_take_few_bytes():
+    for ids, size in (([5, 3, 260], 14), ([-(1 << 63), 7, (1 << 63) - 1], 32), ([9], 9)):
+        data = rs.packed(np.array(ids, np.int64))
+        assert rs.unpacked(data, len(ids)).tolist() == ids and len(data) == size
+
+
+def test_anchors_do_not_depend_on_pieces(monkeypatch):
+    rng = np.random.default_rng(3)
+    block = rs.Block(["".join(map(chr, rng.integers(97, 101, n))) for n in (0, 49, 50, 700, 3000)])
+    whole = block.anchors()
+    monkeypatch.setattr(rs, "PIECE", 61)
+    assert len(whole[0]) and all((a == b).all() for a, b in zip(whole, block.anchors(), strict=True))
