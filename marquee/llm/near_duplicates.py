@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marquee.lineage import land
+from marquee.lineage import land, land_by
 from marquee.llm.shingles import shingle_sets
 from marquee.llm.sketches import band_keys, sketch
 from marquee.llm.tables import read_table, return_memory, returning_memory
@@ -49,7 +49,7 @@ TALLIES = 1 << 20  # counters that tell rare shingles from frequent ones
 
 
 def sketched(docs: DataFrame, size: int) -> DataFrame:
-    """``row_id, doc_id, text, n_shingles, set_hash, traits, bands`` of ``doc_id, text``, landed.
+    """``row_id, doc_id, text, n_shingles, set_hash, traits, bands`` of ``doc_id, text``, landed by ``row_id``.
 
     ``row_id`` is unique; ``traits`` has one byte per sketch coordinate. An
     empty set has neither hash nor bands.
@@ -82,7 +82,7 @@ def sketched(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, part.column(0), part.column(1), counts, *rest], schema=arrow)
                 row_id += len(sets)
 
-    return land(docs.select("doc_id", "text").mapInArrow(run, schema), "sketches")
+    return land_by(docs.select("doc_id", "text").mapInArrow(run, schema), "row_id", "sketches")
 
 
 def _similar_size(n: str, m: str) -> Column:

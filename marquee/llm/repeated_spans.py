@@ -22,7 +22,6 @@ every repeat while indexing one suffix in eighteen.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marquee.lineage import land
+from marquee.lineage import land, land_by
 from marquee.llm.shingles import mixed
 from marquee.llm.tables import read_table, returning_memory
 
@@ -262,7 +261,6 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
 
 def _blocks(docs: DataFrame, doc_id: str, text: str, keep: list[str] | None) -> DataFrame:
     """The documents in blocks (``block, bytes, docs``), landed as a table bucketed by block."""
-    spark = docs.sparkSession
     packed = docs.select(
         F.struct(*[docs[c] for c in (docs.columns if keep is None else keep)]).alias("row"),
         F.coalesce(docs[doc_id].cast("bigint"), F.lit(int(LAST))).alias("id"),
@@ -283,11 +281,7 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, keep: list[str] | None) ->
                     yield pa.RecordBatch.from_pydict({"block": [number], "bytes": [size], "docs": [out.getvalue().to_pybytes()]})
                     number += 1
 
-    name = f"document_blocks_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = packed.mapInArrow(run, "block bigint, bytes bigint, docs binary")
-    blocks.write.bucketBy(buckets, "block").saveAsTable(name)
-    return spark.table(name)
+    return land_by(packed.mapInArrow(run, "block bigint, bytes bigint, docs binary"), "block", "document_blocks")
 
 
 def _open(docs: pa.Scalar) -> pa.Table:

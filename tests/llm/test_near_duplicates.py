@@ -102,3 +102,11 @@ def test_sketches_estimate_similarity_and_fill_every_coordinate():
     rows = sketch([pool[:1000], pool[250:1250], pool[:1], pool[:3]], 512)
     assert (rows != np.uint64(0xFFFFFFFFFFFFFFFF)).all()
     assert abs((rows[0] == rows[1]).mean() - 0.6) < 0.08
+
+
+def test_texts_stay_in_place_when_pairs_meet_them(spark):
+    docs = spark.createDataFrame([(i, f"made up text number {i}") for i in range(50)], "doc_id int, text string")
+    sketches = nd.sketched(docs, 4).select("row_id", "text")
+    joined = sketches.hint("merge").join(spark.range(50).withColumnRenamed("id", "row_id"), "row_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the ids alone

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.lineage import land
 from marquee.plans import catalogue, feed, ratings
 from marquee.schemas import RATINGS
 from marquee.sources.csv import read_csv_strict
@@ -189,3 +191,16 @@ def test_rendered_movies_as_text(spark, data_root, scratch_dir):
     path = os.path.join(scratch_dir, "lines")
     catalogue.write_rendered_movies(movies, path)
     assert normalise(spark.read.text(path).collect()) == normalise(catalogue.rendered_movies(movies).collect())
+
+
+def test_landing_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f and os.path.exists(f)}
+
+    before = shuffled()
+    landed = land(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    until = time.monotonic() + 20  # files go in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before and landed.count() == 10
